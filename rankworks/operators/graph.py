@@ -206,6 +206,14 @@ def _salted_edges(wedges: DataFrame, hub_edges: int) -> tuple[DataFrame, DataFra
     return salted, hubs
 
 
+def _settled(state: DataFrame, tol: float) -> bool:
+    """Whether every page changed by strictly less than ``tol`` (one-row action)."""
+    unsettled = state.filter(
+        ~F.coalesce(F.abs(F.col("rank") - F.col("prev")) < F.lit(tol), F.lit(False))
+    )
+    return unsettled.limit(1).count() == 0
+
+
 def _empty_ranks(spark) -> DataFrame:
     return spark.createDataFrame([], RANK_SCHEMA)
 
@@ -224,6 +232,7 @@ def pagerank(
     hub_edges: int = HUB_EDGES,
     num_partitions: int | None = None,
     on_step=None,
+    store=None,
 ) -> DataFrame:
     """PageRank of every page: ``(id, rank, iterations, converged)``.
 
@@ -232,8 +241,11 @@ def pagerank(
     saved ``(id, rank)`` state after step ``start_step``; the run resumes
     from it and counts steps from there.  ``result="previous"`` returns the
     iterate before the final one.  ``on_step(k, state)`` is called with each
-    checkpointed state ``(id, rank, prev)``, for example to save it.
+    checkpointed state ``(id, rank, prev)``.  ``store(k, state)`` replaces
+    the checkpoint: it must write the state durably and return it read back,
+    for example as a table that a stopped run resumes from.
     """
+    store = store or (lambda k, df: durable(df))
     if result not in ("latest", "previous"):
         raise ValueError("result must be 'latest' or 'previous'")
     spark = edges.sparkSession
@@ -256,16 +268,24 @@ def pagerank(
         hubs = durable(hubs)
 
     if start is None:
-        state = verts.select("id", F.lit(1.0 / n).alias("rank"))
+        state = verts.select("id", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
     else:
-        state = verts.join(start.select("id", "rank"), "id", "left").select(
-            "id", F.coalesce("rank", F.lit(1.0 / n)).alias("rank")
+        prev = F.col("prev") if "prev" in start.columns else F.lit(None).cast("double")
+        state = verts.join(start.select("id", "rank", prev.alias("prev")), "id", "left").select(
+            "id", F.coalesce("rank", F.lit(1.0 / n)).alias("rank"), "prev"
         )
-    state = durable(state.select("id", "rank", F.lit(None).cast("double").alias("prev")))
+    state = durable(state)
 
     k = start_step
-    converged = False
-    while k < max_iter:
+    # A saved state that carries its previous ranks may already have settled.
+    converged = (
+        start is not None
+        and "prev" in start.columns
+        and tol is not None
+        and k >= min_iter
+        and _settled(state, tol)
+    )
+    while not converged and k < max_iter:
         k += 1
         if small:
             sender = F.broadcast(state.select(F.col("id").alias("src"), "rank"))
@@ -286,7 +306,8 @@ def pagerank(
         inflow = flows.groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("w")).alias("inflow")
         )
-        state = durable(
+        state = store(
+            k,
             state.select("id", F.col("rank").alias("prev"))
             .join(inflow, "id", "left")
             .select(
@@ -297,13 +318,8 @@ def pagerank(
         )
         if on_step is not None:
             on_step(k, state)
-        if tol is not None and k >= min_iter:
-            unsettled = state.filter(
-                ~F.coalesce(F.abs(F.col("rank") - F.col("prev")) < F.lit(tol), F.lit(False))
-            ).limit(1).count()
-            if unsettled == 0:
-                converged = True
-                break
+        if tol is not None and k >= min_iter and _settled(state, tol):
+            converged = True
     chosen = "prev" if result == "previous" else "rank"
     return state.select(
         "id",

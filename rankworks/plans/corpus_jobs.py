@@ -15,6 +15,8 @@ from rankworks.operators import text as T
 from rankworks.operators.similarity import similar_documents as cosine_neighbours
 from rankworks.operators.sketches import approx_distinct_count, frequent_items
 from rankworks.plans.tables import table
+from rankworks.session import scratch_path
+from rankworks.sources import keyvalue as kv
 from rankworks.sources.corpus import corpus_from_lines
 
 
@@ -87,6 +89,13 @@ def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.term_postings(term_counts(spark, data_dir))
 
 
+def write_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the term counts as ``term,doc<TAB>n`` lines; return the lines read back."""
+    out = scratch_path(spark, "term-counts")
+    kv.write_key_value(term_counts(spark, data_dir), out, ["term", "doc"], ["n"])
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
 def merged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "corpus_lines")
     return T.merged_documents(lines.select(base_name("path").alias("doc"), "path"))
