@@ -47,11 +47,11 @@ def _checked(df: DataFrame, names: Sequence[str], strict: bool) -> DataFrame:
     if not strict:
         return df
     missing = F.exists(F.array(*[F.col(c).isNull() for c in names]), lambda x: x)
-    return df.withColumn(
-        "_check",
-        F.when(missing, F.raise_error(F.concat(F.lit("record too short: "), F.col("path"),
-                                                 F.lit(":"), F.col("line_no").cast("string")))),
-    ).drop("_check")
+    error = F.raise_error(
+        F.concat(F.lit("record too short: "), F.col("path"), F.lit(":"), F.col("line_no").cast("string"))
+    )
+    # The filter keeps every row; evaluating it raises on the first short record.
+    return df.filter(F.when(missing, error).isNull())
 
 
 def fixed_width_fields(
