@@ -19,8 +19,10 @@ Execution plan of one step:
   table is shuffled to the same partitioning each step, so only page-sized
   data moves.  A source with more than ``hub_edges`` out-links is split over
   several partitions by a salt, its rank row copied once per salt.
-* Contributions are summed per target with map-side partial aggregation, so
-  a page that a third of all links point to costs one partial sum per task.
+* Contributions are summed per target together with the previous rank
+  table, in one aggregate with map-side partial sums: a step shuffles once,
+  and a page that a third of all links point to costs one partial sum per
+  task.
 * Each new rank table, carrying the previous rank beside the new one, is
   checkpointed, which cuts the lineage and survives lost executors; the
   convergence test is then a one-row aggregate of that table.
@@ -249,14 +251,15 @@ def pagerank(
     if result not in ("latest", "previous"):
         raise ValueError("result must be 'latest' or 'previous'")
     spark = edges.sparkSession
-    verts = durable(vertices(edges))
+    dist = durable(distinct_edges(edges))
+    verts = durable(vertices(dist))
     n = verts.count()
     if n == 0:
         return _empty_ranks(spark)
     if relative_tol is not None:
         tol = relative_tol / n
     base = (1.0 - damping) / n
-    wedges = weighted_edges(edges)
+    wedges = weighted_edges(dist)
     small = n <= broadcast_pages
     if small:
         wedges = durable(wedges.select("src", "dst", "w"))
@@ -303,18 +306,20 @@ def pagerank(
                 )
             )
             flows = wedges.join(sender, ["src", "salt"])
-        inflow = flows.groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("rank") * F.col("w")).alias("inflow")
+        # Contributions and the previous ranks meet in one aggregate, so a
+        # step shuffles once; pages without in-links keep a zero inflow.
+        shares = flows.select(
+            F.col("dst").alias("id"),
+            (F.col("rank") * F.col("w")).alias("share"),
+            F.lit(None).cast("double").alias("prev"),
         )
+        previous = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"))
         state = store(
             k,
-            state.select("id", F.col("rank").alias("prev"))
-            .join(inflow, "id", "left")
-            .select(
-                "id",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                "prev",
-            )
+            previous.unionByName(shares)
+            .groupBy("id")
+            .agg(F.sum("share").alias("inflow"), F.max("prev").alias("prev"))
+            .select("id", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"), "prev"),
         )
         if on_step is not None:
             on_step(k, state)

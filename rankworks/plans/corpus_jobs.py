@@ -15,7 +15,7 @@ from rankworks.operators import text as T
 from rankworks.operators.similarity import similar_documents as cosine_neighbours
 from rankworks.operators.sketches import approx_distinct_count, frequent_items
 from rankworks.plans.tables import table
-from rankworks.session import scratch_path
+from rankworks.session import scratch_path, spread
 from rankworks.sources import keyvalue as kv
 from rankworks.sources.corpus import corpus_from_lines
 
@@ -143,8 +143,8 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "documents").select(
-        F.col("doc_id").alias("doc"), "text", "lang"
+    return spread(
+        table(spark, data_dir, "documents").select(F.col("doc_id").alias("doc"), "text", "lang")
     )
 
 
