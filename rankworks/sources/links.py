@@ -17,30 +17,31 @@ def _parts(line: Column, sep: str) -> tuple[Column, Column, Column]:
     return at > 0, src, dst
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("path", "line_no", "line").dropDuplicates(["path", "line_no", "line"])
-
-
-def classify_link_lines(lines: DataFrame, sep: str = "\t") -> DataFrame:
-    """Every distinct line with its parse: ``(path, line_no, line, src, dst, reason)``.
+def parse_link_line(line: str | Column = "line", sep: str = "\t") -> tuple[Column, Column, Column]:
+    """``(src, dst, reason)`` of a link line, with one trailing CR removed.
 
     ``reason`` is null for a usable link, else ``no_tab``, ``empty_source``
-    or ``empty_target``.  One trailing CR is removed before testing.
+    or ``empty_target``.
     """
-    clean = strip_trailing_cr("line")
+    clean = strip_trailing_cr(line)
     has_sep, src, dst = _parts(clean, sep)
     reason = (
         F.when(~has_sep, F.lit("no_tab"))
         .when(src == "", F.lit("empty_source"))
         .when(dst == "", F.lit("empty_target"))
     )
-    return _distinct_lines(lines).select(
-        "path",
-        "line_no",
-        "line",
-        F.when(has_sep, src).alias("src"),
-        F.when(has_sep, dst).alias("dst"),
-        reason.alias("reason"),
+    return F.when(has_sep, src), F.when(has_sep, dst), reason
+
+
+def classify_link_lines(lines: DataFrame, sep: str = "\t", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every distinct line with its parse: ``(path, line_no, line, *keep, src, dst, reason)``.
+
+    Repeated loads of a line (equal path, line number and text) count once.
+    """
+    src, dst, reason = parse_link_line("line", sep)
+    distinct = lines.select("path", "line_no", "line", *keep).dropDuplicates(["path", "line_no", "line"])
+    return distinct.select(
+        "path", "line_no", "line", *keep, src.alias("src"), dst.alias("dst"), reason.alias("reason")
     )
 
 

@@ -35,6 +35,8 @@ def _norm(v):
         return ts.to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, np.bool_):
