@@ -108,6 +108,26 @@ def orphan_pages(edges: DataFrame) -> DataFrame:
     )
 
 
+def link_reciprocity(edges: DataFrame) -> DataFrame:
+    """Per page with out-links: how many of its links are returned.
+
+    ``(id, out_degree, n_reciprocal, share)``; a self-link is not counted as
+    returned.  Both sides of the join are distinct edges keyed by the pair,
+    so no page's links are gathered in one place.
+    """
+    dist = distinct_edges(edges)
+    back = dist.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("back"))
+    marked = dist.join(back, ["src", "dst"], "left")
+    return (
+        marked.groupBy(F.col("src").alias("id"))
+        .agg(
+            F.count(F.lit(1)).alias("out_degree"),
+            F.count_if(F.col("back").isNotNull() & (F.col("src") != F.col("dst"))).alias("n_reciprocal"),
+        )
+        .select("id", "out_degree", "n_reciprocal", (F.col("n_reciprocal") / F.col("out_degree")).alias("share"))
+    )
+
+
 def initial_ranks(edges: DataFrame) -> DataFrame:
     """Uniform start ``1 / N`` for every page: ``(id, rank)``."""
     verts = vertices(edges)

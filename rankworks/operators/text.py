@@ -179,6 +179,16 @@ def top_terms_per_document(scores: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def vocabulary(counts: DataFrame, n_docs: DataFrame | int) -> DataFrame:
+    """Corpus-wide statistics of every term: ``(term, n, df, idf)``."""
+    stats = counts.groupBy("term").agg(
+        F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("df")
+    )
+    return _attach_n_docs(stats, n_docs, ()).select(
+        "term", "n", "df", F.log(F.col("n_docs") / F.col("df")).alias("idf")
+    )
+
+
 def term_postings(counts: DataFrame) -> DataFrame:
     """Inverted index: ``(term, df, docs)``, documents sorted by code point."""
     return counts.groupBy("term").agg(

@@ -85,6 +85,11 @@ def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.document_lengths(docs, T.durable_term_counts(docs))
 
 
+def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term with its corpus-wide count, document frequency and idf."""
+    return T.vocabulary(term_counts(spark, data_dir), corpus_document_count(spark, data_dir))
+
+
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.term_postings(term_counts(spark, data_dir))
 
@@ -237,6 +242,10 @@ TERM_POSTINGS_SQL = (
     "WITH " + CORPUS_CTE + "SELECT term, count(*)::BIGINT AS df, list_sort(list(doc)) AS docs "
     "FROM counts GROUP BY term"
 )
+VOCABULARY_SQL = (
+    "WITH " + CORPUS_CTE + "SELECT c.term, sum(c.n)::BIGINT AS n, count(*)::BIGINT AS df, "
+    "ln(any_value(ndocs.n)::DOUBLE / count(*)) AS idf FROM counts c, ndocs GROUP BY c.term"
+)
 MERGED_DOCUMENTS_SQL = (
     "SELECT doc, count(*)::BIGINT AS n_paths, list_sort(list(path)) AS paths FROM "
     "(SELECT DISTINCT regexp_extract(path, '([^/]*)$', 1) AS doc, path FROM corpus_lines) "

@@ -132,6 +132,11 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.orphan_pages(link_edges(spark, data_dir))
 
 
+def link_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each page's distinct links that link back to it."""
+    return G.link_reciprocity(link_edges(spark, data_dir))
+
+
 def link_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link line that is not a usable link, with the reason."""
     return quarantine_lines(table(spark, data_dir, "link_lines"))
@@ -204,3 +209,9 @@ LINK_LINE_QUARANTINE_SQL = (
     "WHEN src = '' THEN 'empty_source' ELSE 'empty_target' END AS reason "
     "FROM parsed WHERE tab_at = 0 OR src = '' OR dst = ''"
 )
+LINK_RECIPROCITY_SQL = (
+    "WITH " + EDGES_CTE + "SELECT e.src AS id, count(*)::BIGINT AS out_degree, "
+    "count(*) FILTER (WHERE b.src IS NOT NULL AND e.src <> e.dst)::BIGINT AS n_reciprocal, "
+    "count(*) FILTER (WHERE b.src IS NOT NULL AND e.src <> e.dst)::DOUBLE / count(*) AS share "
+    "FROM dedges e LEFT JOIN dedges b ON e.src = b.dst AND e.dst = b.src GROUP BY e.src"
+)
