@@ -240,6 +240,57 @@ def _empty_ranks(spark) -> DataFrame:
     return spark.createDataFrame([], RANK_SCHEMA)
 
 
+def _step(state: DataFrame, wedges: DataFrame, hubs: DataFrame | None, base: float, damping: float) -> DataFrame:
+    """One update ``(id, rank, prev)`` from ``(id, rank, ...)``, not yet materialised.
+
+    Without ``hubs`` the rank table is broadcast to the edges where they lie;
+    with it the edges are partitioned by (source, salt) and the rank rows are
+    copied once per salt of their page.
+    """
+    if hubs is None:
+        sender = F.broadcast(state.select(F.col("id").alias("src"), "rank"))
+        flows = wedges.join(sender, "src")
+    else:
+        sender = (
+            state.select(F.col("id").alias("src"), "rank")
+            .join(F.broadcast(hubs.withColumnRenamed("id", "src")), "src", "left")
+            .select(
+                "src",
+                "rank",
+                F.explode(F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1)).alias("salt"),
+            )
+        )
+        flows = wedges.join(sender, ["src", "salt"])
+    # Contributions and the previous ranks meet in one aggregate, so a step
+    # shuffles once; pages without in-links keep a zero inflow.
+    shares = flows.select(
+        F.col("dst").alias("id"),
+        (F.col("rank") * F.col("w")).alias("share"),
+        F.lit(None).cast("double").alias("prev"),
+    )
+    previous = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"))
+    return (
+        previous.unionByName(shares)
+        .groupBy("id")
+        .agg(F.sum("share").alias("inflow"), F.max("prev").alias("prev"))
+        .select("id", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"), "prev")
+    )
+
+
+def _prepare(edges: DataFrame, broadcast_pages: int, hub_edges: int, num_partitions: int | None):
+    """Pages, their count and the weighted edges, each materialised once."""
+    spark = edges.sparkSession
+    dist = durable(distinct_edges(edges))
+    verts = durable(vertices(dist))
+    n = verts.count()
+    wedges = weighted_edges(dist)
+    if n <= broadcast_pages:
+        return verts, n, durable(wedges.select("src", "dst", "w")), None
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted, hubs = _salted_edges(wedges, hub_edges)
+    return verts, n, durable(salted.repartition(parts, "src", "salt")), durable(hubs)
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
@@ -271,24 +322,12 @@ def pagerank(
     if result not in ("latest", "previous"):
         raise ValueError("result must be 'latest' or 'previous'")
     spark = edges.sparkSession
-    dist = durable(distinct_edges(edges))
-    verts = durable(vertices(dist))
-    n = verts.count()
+    verts, n, wedges, hubs = _prepare(edges, broadcast_pages, hub_edges, num_partitions)
     if n == 0:
         return _empty_ranks(spark)
     if relative_tol is not None:
         tol = relative_tol / n
     base = (1.0 - damping) / n
-    wedges = weighted_edges(dist)
-    small = n <= broadcast_pages
-    if small:
-        wedges = durable(wedges.select("src", "dst", "w"))
-        hubs = None
-    else:
-        parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salted, hubs = _salted_edges(wedges, hub_edges)
-        wedges = durable(salted.repartition(parts, "src", "salt"))
-        hubs = durable(hubs)
 
     if start is None:
         state = verts.select("id", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
@@ -310,37 +349,7 @@ def pagerank(
     )
     while not converged and k < max_iter:
         k += 1
-        if small:
-            sender = F.broadcast(state.select(F.col("id").alias("src"), "rank"))
-            flows = wedges.join(sender, "src")
-        else:
-            sender = (
-                state.select(F.col("id").alias("src"), "rank")
-                .join(F.broadcast(hubs.withColumnRenamed("id", "src")), "src", "left")
-                .select(
-                    "src",
-                    "rank",
-                    F.explode(
-                        F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1)
-                    ).alias("salt"),
-                )
-            )
-            flows = wedges.join(sender, ["src", "salt"])
-        # Contributions and the previous ranks meet in one aggregate, so a
-        # step shuffles once; pages without in-links keep a zero inflow.
-        shares = flows.select(
-            F.col("dst").alias("id"),
-            (F.col("rank") * F.col("w")).alias("share"),
-            F.lit(None).cast("double").alias("prev"),
-        )
-        previous = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"))
-        state = store(
-            k,
-            previous.unionByName(shares)
-            .groupBy("id")
-            .agg(F.sum("share").alias("inflow"), F.max("prev").alias("prev"))
-            .select("id", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"), "prev"),
-        )
+        state = store(k, _step(state, wedges, hubs, base, damping))
         if on_step is not None:
             on_step(k, state)
         if tol is not None and k >= min_iter and _settled(state, tol):
@@ -354,6 +363,50 @@ def pagerank(
     )
 
 
+def approx_pagerank(
+    edges: DataFrame,
+    damping: float = DAMPING,
+    rel_error: float = 0.1,
+    big_share: float = 10.0,
+    chunk: int = 4,
+    max_iter: int = MAX_ITER,
+    broadcast_pages: int = BROADCAST_PAGES,
+    hub_edges: int = HUB_EDGES,
+) -> DataFrame:
+    """PageRank with a per-page error target instead of an absolute tolerance.
+
+    A page whose rank is at least ``big_share / N`` may be off by
+    ``rel_error`` of its rank, any other page by ``1 / N``.  Steps run in
+    chunks of ``chunk`` with no action in between; after each chunk the
+    state is checkpointed once and the run stops when every page's last
+    change, extrapolated over the remaining geometric tail
+    (``change * d / (1 - d)``), uses at most half of its allowance.
+    Returns ``(id, rank_approx)``.
+    """
+    spark = edges.sparkSession
+    verts, n, wedges, hubs = _prepare(edges, broadcast_pages, hub_edges, None)
+    if n == 0:
+        return spark.createDataFrame([], "id string, rank_approx double")
+    base = (1.0 - damping) / n
+    state = durable(verts.select("id", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev")))
+    tail = damping / (1.0 - damping)
+    allowed = F.when(F.col("rank") >= F.lit(big_share / n), F.lit(rel_error) * F.col("rank")).otherwise(
+        F.lit(1.0 / n)
+    )
+    k = 0
+    while k < max_iter:
+        for _ in range(min(chunk, max_iter - k)):
+            state = _step(state, wedges, hubs, base, damping)
+            k += 1
+        state = durable(state)
+        unsettled = state.filter(
+            ~F.coalesce(F.abs(F.col("rank") - F.col("prev")) * F.lit(tail) <= allowed / 2, F.lit(False))
+        )
+        if k >= MIN_ITER and unsettled.limit(1).count() == 0:
+            break
+    return state.select("id", F.col("rank").alias("rank_approx"))
+
+
 def rank_equal_key(rank: str | Column = "rank") -> Column:
     """The rank rounded to 12 significant digits, so near-equal ranks tie."""
     c = F.col(rank) if isinstance(rank, str) else rank

@@ -117,6 +117,11 @@ def pagerank_relative_tolerance(spark: SparkSession, data_dir: str) -> DataFrame
     return G.pagerank(link_edges(spark, data_dir), relative_tol=0.01)
 
 
+def approx_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank within 10% for pages of rank at least 10 / N and 1 / N for the rest."""
+    return G.approx_pagerank(link_edges(spark, data_dir))
+
+
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = link_edges(spark, data_dir)
     return G.graph_summary(edges, G.pagerank(edges))

@@ -144,3 +144,16 @@ def test_matches_brute_force_on_the_link_table(spark, data_root):
     assert {r.iterations for r in got} == {steps}
     assert len(got) == len(want)
     assert all(math.isclose(r.rank, want[r.id], rel_tol=1e-9) for r in got)
+
+
+def test_approx_pagerank_within_its_stated_error(spark, data_root):
+    from rankworks.plans.link_jobs import link_edges
+
+    for e in (edges(spark, F4), link_edges(spark, f"{data_root}/sf0.001")):
+        exact = {r.id: r.rank for r in G.pagerank(e).collect()}
+        approx = {r.id: r.rank_approx for r in G.approx_pagerank(e).collect()}
+        n = len(exact)
+        assert approx.keys() == exact.keys()
+        for page, r in exact.items():
+            allowed = 0.1 * r if r >= 10 / n else 1 / n
+            assert abs(approx[page] - r) <= allowed
