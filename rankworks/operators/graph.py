@@ -15,9 +15,9 @@ Execution plan of one step:
   written to the checkpoint folder; they never move again.
 * When the page count is at most ``broadcast_pages`` (it is counted exactly
   first), the rank table is broadcast and joined to the edges where they lie.
-  Beyond that, the edges are hash-partitioned once by source, and the rank
-  table is shuffled to the same partitioning each step, so only page-sized
-  data moves.  A source with more than ``hub_edges`` out-links is split over
+  Beyond that, the edges are written once as a table bucketed by source,
+  and the rank table is shuffled to the same buckets each step, so only
+  page-sized data moves.  A source with more than ``hub_edges`` out-links is split over
   several partitions by a salt, its rank row copied once per salt.
 * Contributions are summed per target together with the previous rank
   table, in one aggregate with map-side partial sums: a step shuffles once,
@@ -30,11 +30,13 @@ Execution plan of one step:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankworks.operators.ordering import number_rows, top_rows
-from rankworks.session import durable
+from rankworks.session import durable, scratch_path
 
 DAMPING = 0.85
 TOLERANCE = 1e-4
@@ -288,7 +290,24 @@ def _prepare(edges: DataFrame, broadcast_pages: int, hub_edges: int, num_partiti
         return verts, n, durable(wedges.select("src", "dst", "w")), None
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted, hubs = _salted_edges(wedges, hub_edges)
-    return verts, n, durable(salted.repartition(parts, "src", "salt")), durable(hubs)
+    return verts, n, _bucketed(salted, parts, ["src", "salt"]), durable(hubs)
+
+
+def _bucketed(df: DataFrame, buckets: int, keys: list[str]) -> DataFrame:
+    """Write ``df`` once as a table bucketed by ``keys`` in the checkpoint folder.
+
+    A join on ``keys`` then reads it in place: only the other side is
+    shuffled to match the buckets, at every step of an iteration.
+    """
+    spark = df.sparkSession
+    name = "rankworks_" + uuid.uuid4().hex
+    (
+        df.write.bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .option("path", scratch_path(spark, name))
+        .saveAsTable(name)
+    )
+    return spark.table(name)
 
 
 def pagerank(

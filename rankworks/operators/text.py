@@ -55,7 +55,7 @@ def document_length(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_document_length(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each term count with its document's token total: ``(*by, term, doc, n, doc_len)``."""
     lengths = document_length(counts, by)
-    return _join(counts, lengths, [*by, "doc"]).select(*by, "term", "doc", "n", "doc_len")
+    return _join(counts, lengths, [*by, "doc"], null_safe=by).select(*by, "term", "doc", "n", "doc_len")
 
 
 def term_frequency(counts_with_length: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -84,10 +84,20 @@ def inverse_document_frequency(
     )
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null keys match each other (a null group is a group)."""
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Equi-join on ``keys``; in ``null_safe`` keys a null matches a null.
+
+    Grouping columns may be null, and a null group is a group of its own.
+    """
+    if not null_safe:
+        return left.join(right, list(keys), how)
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys]
+    cond = [
+        left[c].eqNullSafe(renamed[f"_r_{c}"]) if c in null_safe else left[c] == renamed[f"_r_{c}"]
+        for c in keys
+    ]
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
 
 
@@ -97,7 +107,7 @@ def _attach_n_docs(df: DataFrame, n_docs: DataFrame | int, by: Sequence[str]) ->
             raise ValueError("the number of documents must be at least 1")
         return df.withColumn("n_docs", F.lit(n_docs).cast("long"))
     if by:
-        return _join(df, n_docs, list(by))
+        return _join(df, n_docs, list(by), null_safe=by)
     return df.crossJoin(F.broadcast(n_docs))
 
 
@@ -110,7 +120,7 @@ def tfidf_from_counts(
     """
     lengths = document_length(counts, by)
     freqs = document_frequency(counts, by)
-    scored = _join(_join(counts, lengths, [*by, "doc"]), freqs, [*by, "term"])
+    scored = _join(_join(counts, lengths, [*by, "doc"], null_safe=by), freqs, [*by, "term"], null_safe=by)
     scored = _attach_n_docs(scored, n_docs, by)
     return scored.select(
         *by,
