@@ -72,11 +72,12 @@ def station_line_quarantine(lines: DataFrame, skip: int = STATION_PREAMBLE) -> D
     )
 
 
-def station_heights(lines: DataFrame, skip: int = STATION_PREAMBLE) -> DataFrame:
-    """Valid records, typed: trimmed ids, names and codes, altitude in metres."""
-    recs = skip_preamble(lines.select("path", "line_no", "line"), skip).filter(
-        _station_reason().isNull()
-    )
+def station_heights(lines: DataFrame, skip: int = STATION_PREAMBLE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records, typed: trimmed ids, names and codes, altitude in metres.
+
+    ``keep`` names per-file columns of ``lines`` carried along.
+    """
+    recs = skip_preamble(lines, skip, keep).filter(_station_reason().isNull())
     country = F.trim(cut("line", 43, 45))
     height = parse_decimal(cut("line", 74, 82))
     return recs.select(
@@ -86,6 +87,7 @@ def station_heights(lines: DataFrame, skip: int = STATION_PREAMBLE) -> DataFrame
         F.trim(cut("line", 13, 42)).alias("name"),
         F.when(country != "", country).alias("country"),
         F.when(height != F.lit(MISSING_ALTITUDE), height).alias("height_m"),
+        *keep,
     )
 
 
@@ -93,12 +95,11 @@ def station_catalogue_current(lines: DataFrame, skip: int = STATION_PREAMBLE) ->
     """One current row per site: its newest listing across all releases.
 
     Newest means the latest ``loaded_at``, then the greater path, then the
-    greater line number.  ``max_by`` is an aggregate, so each task reduces
-    its own listings of a site before anything is shuffled.
+    greater line number.  ``loaded_at`` is a per-file column carried with
+    each record, so no join is needed; ``max_by`` is an aggregate, so each
+    task reduces its own listings of a site before anything is shuffled.
     """
-    loads = lines.select("path", "loaded_at").distinct()
-    typed = station_heights(lines, skip).join(loads, "path")
-    return merge_listings(typed)
+    return merge_listings(station_heights(lines, skip, keep=("loaded_at",)))
 
 
 def merge_listings(listings: DataFrame) -> DataFrame:

@@ -22,24 +22,27 @@ STATION_LAYOUT = [("usaf", 0, 7), ("name", 13, 43), ("country", 43, 46), ("heigh
 TREE_COLUMNS = [("tree_id", 0), ("year", 6), ("height", 7)]
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Distinct ``(path, line_no, line)`` rows with one trailing CR removed."""
+def clean_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct ``(path, line_no, line)`` rows with one trailing CR removed.
+
+    ``keep`` names per-file columns (such as a load time) carried along.
+    """
     return (
-        lines.select("path", "line_no", "line")
+        lines.select("path", "line_no", "line", *keep)
         .dropDuplicates(["path", "line_no", "line"])
-        .select("path", "line_no", strip_trailing_cr("line").alias("line"))
+        .select("path", "line_no", strip_trailing_cr("line").alias("line"), *keep)
     )
 
 
-def skip_preamble(lines: DataFrame, n: int = 22) -> DataFrame:
+def skip_preamble(lines: DataFrame, n: int = 22, keep: Sequence[str] = ()) -> DataFrame:
     """Drop the first ``n`` lines of each file and number the rest from 1.
 
-    Returns ``(path, line_no, record_no, line)``.
+    Returns ``(path, line_no, record_no, line, *keep)``.
     """
     return (
-        clean_lines(lines)
+        clean_lines(lines, keep)
         .filter(F.col("line_no") > n)
-        .select("path", "line_no", (F.col("line_no") - n).alias("record_no"), "line")
+        .select("path", "line_no", (F.col("line_no") - n).alias("record_no"), "line", *keep)
     )
 
 
