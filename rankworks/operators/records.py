@@ -63,6 +63,23 @@ def _station_reason() -> Column:
     )
 
 
+def station_checked(lines: DataFrame, skip: int = STATION_PREAMBLE) -> DataFrame:
+    """Every record with its typed fields and ``reason`` (null when valid)."""
+    recs = skip_preamble(lines, skip)
+    country = F.trim(cut("line", 43, 45))
+    height = parse_decimal(cut("line", 74, 82))
+    return recs.select(
+        "path",
+        "line_no",
+        "line",
+        _station_reason().alias("reason"),
+        F.trim(cut("line", 0, 6)).alias("site_id"),
+        F.trim(cut("line", 13, 42)).alias("name"),
+        F.when(country != "", country).alias("country"),
+        F.when(height != F.lit(MISSING_ALTITUDE), height).alias("height_m"),
+    )
+
+
 def station_line_quarantine(lines: DataFrame, skip: int = STATION_PREAMBLE) -> DataFrame:
     """Records that cannot give the catalogue fields, with the reason."""
     return (
@@ -166,6 +183,20 @@ def _tree_reason(parts: Column) -> Column:
     )
 
 
+def tree_checked(lines: DataFrame, header: int = 1) -> DataFrame:
+    """Every record with its raw fields and ``reason`` (null when usable)."""
+    recs = skip_preamble(lines, header)
+    parts = split_fields("line", ";")
+    return recs.select(
+        "path",
+        "line_no",
+        "record_no",
+        "line",
+        _tree_reason(parts).alias("reason"),
+        *[field(parts, i).alias(name) for name, i in TREE_COLUMNS],
+    )
+
+
 def tree_line_quarantine(lines: DataFrame, header: int = 1) -> DataFrame:
     """Records without a usable id, year and height position, with the reason."""
     recs = skip_preamble(lines, header)

@@ -7,14 +7,17 @@ the tests compare the two.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankworks.operators import graph as G
 from rankworks.operators.sketches import approx_distinct_count
+from rankworks.plans import jobs
 from rankworks.plans.tables import table
+from rankworks.session import scratch_path
 from rankworks.sources.links import edges_from_lines
-from rankworks.sources.links import link_line_quarantine as quarantine_lines
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +146,11 @@ def link_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link line that is not a usable link, with the reason."""
-    return quarantine_lines(table(spark, data_dir, "link_lines"))
+    """Validate the link files: edges and a quarantine table of unusable lines, both written."""
+    root = scratch_path(spark, "link-validation")
+    return jobs.validate_links(
+        table(spark, data_dir, "link_lines"), os.path.join(root, "edges"), os.path.join(root, "quarantine")
+    )
 
 
 def approx_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:

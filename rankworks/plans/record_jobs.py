@@ -7,11 +7,17 @@ the tests compare the two.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rankworks.operators import records as R
+from rankworks.plans import jobs
 from rankworks.plans.tables import table
+from rankworks.session import scratch_path
 from rankworks.sources.records import TREE_COLUMNS, delimited_fields, fixed_width_fields
+from rankworks.streaming import jobs as S
+from rankworks.streaming.tables import SnapshotTable
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +43,11 @@ def station_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.station_line_quarantine(_stations(spark, data_dir))
+    """Validate the catalogue: typed records and a quarantine table, both written."""
+    root = scratch_path(spark, "station-validation")
+    return jobs.validate_stations(
+        _stations(spark, data_dir), os.path.join(root, "records"), os.path.join(root, "quarantine")
+    )
 
 
 def station_heights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +55,16 @@ def station_heights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_catalogue_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.station_catalogue_current(_stations(spark, data_dir)).drop("line_no")
+    """The current catalogue table, kept by upserting each release as it streams in."""
+    root = scratch_path(spark, "catalogue")
+    S.stream_station_catalogue(
+        spark, (data_dir, "station_lines.parquet"), os.path.join(root, "table"), os.path.join(root, "checkpoint")
+    )
+    return SnapshotTable(spark, os.path.join(root, "table"), S.CATALOGUE_TABLE).latest().drop("line_no")
 
 
 def stations_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.stations_per_country(station_catalogue_current(spark, data_dir))
+    return R.stations_per_country(R.station_catalogue_current(_stations(spark, data_dir)))
 
 
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +77,11 @@ def tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.tree_line_quarantine(_trees(spark, data_dir))
+    """Validate the inventory: usable records and a quarantine table, both written."""
+    root = scratch_path(spark, "tree-validation")
+    return jobs.validate_trees(
+        _trees(spark, data_dir), os.path.join(root, "records"), os.path.join(root, "quarantine")
+    )
 
 
 def tree_height_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
