@@ -15,6 +15,18 @@ DELIMITERS = " \t\n\r\f,.:;?![]'#()_\"*/$%&<>+=@-"
 TOKEN_PATTERN = r"""[^ \t\n\r\f,.:;?!\[\]'#()_"*/$%&<>+=@-]+"""
 
 
+# How control characters are written inside a regex character class.
+_CLASS_ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r", "\f": "\\f"}
+
+
+def token_pattern(delimiters: str) -> str:
+    """The token pattern for another delimiter set: runs of any other character."""
+    escaped = "".join(
+        "\\" + ch if ch in "\\[]^-" else _CLASS_ESCAPES.get(ch, ch) for ch in delimiters
+    )
+    return "[^" + escaped + "]+"
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -16,19 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankworks.functions.text import TOKEN_PATTERN, token_array
+from rankworks.functions.text import TOKEN_PATTERN, token_array, token_pattern
 from rankworks.operators.ordering import number_rows, top_rows
 from rankworks.session import durable
 
 
-def tokenize(corpus: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
+def tokenize(corpus: DataFrame, pattern: str = TOKEN_PATTERN, delimiters: str | None = None) -> DataFrame:
     """One row per token occurrence: ``(doc, path, line_no, pos, term)``.
 
     Tokens are split first and lower-cased one by one afterwards, so that
     context-dependent mappings such as the Greek final sigma see only the
     token itself.  ``pos`` is the 1-based place of the token in its line.
     Extra columns of ``corpus`` other than ``text`` are carried along.
+    ``delimiters`` replaces the default delimiter set.
     """
+    if delimiters is not None:
+        pattern = token_pattern(delimiters)
     keep = [c for c in corpus.columns if c != "text"]
     return corpus.select(
         *keep, F.posexplode(token_array("text", pattern)).alias("pos", "token")

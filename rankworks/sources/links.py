@@ -45,13 +45,18 @@ def classify_link_lines(lines: DataFrame, sep: str = "\t", keep: tuple[str, ...]
     )
 
 
-def edges_from_lines(lines: DataFrame, sep: str = "\t", strict: bool = False) -> DataFrame:
+def edges_from_lines(
+    lines: DataFrame, sep: str = "\t", strict: bool = False, comment: str | None = None
+) -> DataFrame:
     """Usable links of ``(path, line_no, line)`` rows: ``(path, line_no, src, dst)``.
 
     Repeated loads of a line count once; repeated links on different lines
     are kept.  Titles are exact strings: nothing is trimmed or case-folded.
     With ``strict`` an unusable line raises an error instead of being dropped.
+    Lines starting with ``comment``, when given, are skipped first.
     """
+    if comment is not None:
+        lines = lines.filter(~F.col("line").startswith(comment))
     parsed = classify_link_lines(lines, sep)
     if strict:
         parsed = parsed.withColumn(
@@ -70,6 +75,8 @@ def link_line_quarantine(lines: DataFrame, sep: str = "\t") -> DataFrame:
     )
 
 
-def read_edge_files(spark: SparkSession, folder: str, sep: str = "\t", strict: bool = False) -> DataFrame:
+def read_edge_files(
+    spark: SparkSession, folder: str, sep: str = "\t", strict: bool = False, comment: str | None = None
+) -> DataFrame:
     """Edges of every link file under ``folder``: ``(path, line_no, src, dst)``."""
-    return edges_from_lines(read_numbered_lines(spark, folder), sep, strict)
+    return edges_from_lines(read_numbered_lines(spark, folder), sep, strict, comment)

@@ -147,3 +147,9 @@ def test_term_counts_round_trip_through_stage_files(spark, scratch):
     kv.write_key_value(counts, out, ["term", "doc"], ["n"])
     back = kv.read_key_value(spark, out, jobs.COUNT_KEY, jobs.STAGE1_VALUE)
     assert sorted(back.collect()) == sorted(counts.collect())
+
+
+def test_comment_lines_are_skipped_when_asked(spark, scratch):
+    write_file(os.path.join(scratch, "links.tsv"), ["#a\tb", "c\td"])
+    assert read_edge_files(spark, scratch).count() == 2
+    assert [(r.src, r.dst) for r in read_edge_files(spark, scratch, comment="#").collect()] == [("c", "d")]

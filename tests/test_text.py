@@ -192,3 +192,9 @@ def test_frequent_items_bounds(spark):
     assert all(n >= 0.005 * total for n in [500, 60])
     assert "t1" not in got and "edge" not in got
     assert abs(got["heavy"] - 500) <= 0.001 * total
+
+
+def test_other_delimiters(spark):
+    d = docs(spark, [("d", "a-b c|d ^e")])
+    assert [r.term for r in T.tokenize(d, delimiters=" |").orderBy("pos").collect()] == ["a-b", "c", "d", "^e"]
+    assert [r.term for r in T.tokenize(d, delimiters=" ^-").orderBy("pos").collect()] == ["a", "b", "c|d", "e"]
