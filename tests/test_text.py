@@ -167,14 +167,15 @@ def brute_force_similar(scores, k):
     return {a: v for a, v in out.items() if v}
 
 
-@pytest.mark.parametrize("block_docs", [1000, 2])
-def test_similar_documents_match_brute_force(spark, block_docs):
+@pytest.mark.parametrize("block_docs,dense_terms,min_df", [(1000, 4096, 16), (2, 4096, 16), (1000, 2, 1), (2, 3, 1)])
+def test_similar_documents_match_brute_force(spark, block_docs, dense_terms, min_df):
     d = docs(
         spark,
-        [("a", "x y z"), ("b", "x y"), ("c", "z w"), ("d", "q"), ("e", "x y z"), ("f", "w w v"), ("g", "x")],
+        [("a", "x y z"), ("b", "x y"), ("c", "z w"), ("d", "q"), ("e", "x y z"), ("f", "w w v"), ("g", "x"),
+         ("h", "x y y z w")],
     )
     s = T.tfidf(d)
-    got = similar_documents(s, k=2, block_docs=block_docs).collect()
+    got = similar_documents(s, k=2, block_docs=block_docs, dense_terms=dense_terms, min_dense_df=min_df).collect()
     lists = {}
     for r in sorted(got, key=lambda r: (r.doc, r.rank)):
         lists.setdefault(r.doc, []).append(r.other_doc)
