@@ -153,3 +153,30 @@ def test_comment_lines_are_skipped_when_asked(spark, scratch):
     write_file(os.path.join(scratch, "links.tsv"), ["#a\tb", "c\td"])
     assert read_edge_files(spark, scratch).count() == 2
     assert [(r.src, r.dst) for r in read_edge_files(spark, scratch, comment="#").collect()] == [("c", "d")]
+
+
+def test_record_files_by_layout_and_position(spark, scratch):
+    from rankworks.sources.records import read_delimited, read_fixed_width
+
+    preamble = [f"note {i}" for i in range(22)]
+    line = "ABC123 99999 " + "NAME".ljust(30) + "NO " + " " * 28 + "+0012.5 "
+    write_file(os.path.join(scratch, "st", "c1.txt"), preamble + [line, line[:50]], newline="\r\n")
+    recs = {r.record_no: r for r in read_fixed_width(spark, os.path.join(scratch, "st")).collect()}
+    assert recs[1].usaf == "ABC123 " and recs[1].height == "+0012.5 "
+    assert recs[2].height is None and recs[2].name == "NAME".ljust(30)
+    typed = read_fixed_width(
+        spark, os.path.join(scratch, "st"), layout=[("site", 0, 6), ("alt", 74, 81, "double")], trim=True
+    ).collect()
+    assert [(r.site, r.alt) for r in typed if r.alt is not None] == [("ABC123", 12.5)]
+    write_file(os.path.join(scratch, "tr", "t.csv"), ["h;h", "1;a;b;c;d;e;1999;4.5", "2;x"])
+    rows = {r.record_no: (r.tree_id, r.year, r.height) for r in read_delimited(spark, os.path.join(scratch, "tr")).collect()}
+    assert rows == {1: ("1", "1999", "4.5"), 2: ("2", None, None)}
+
+
+def test_numbering_is_dense_across_many_partitions(spark):
+    from rankworks.operators.ordering import number_rows
+
+    df = spark.range(0, 5000, numPartitions=13).select((F.col("id") * 7919 % 5000).alias("v"))
+    rows = number_rows(df.repartition(9), [F.col("v").desc()]).collect()
+    assert sorted(r.position for r in rows) == list(range(1, 5001))
+    assert all(r.position == 5000 - r.v for r in rows)
