@@ -16,7 +16,7 @@ from rankworks.operators import graph as G
 from rankworks.operators.sketches import approx_distinct_count
 from rankworks.plans import jobs
 from rankworks.plans.tables import table
-from rankworks.session import scratch_path
+from rankworks.session import durable, scratch_path
 from rankworks.sources.links import edges_from_lines
 
 
@@ -126,7 +126,9 @@ def approx_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = link_edges(spark, data_dir)
+    """One-row profile of the link graph and its PageRank run."""
+    # The profile reads the edges five times: parse the link lines once.
+    edges = durable(link_edges(spark, data_dir).select("src", "dst"))
     return G.graph_summary(edges, G.pagerank(edges))
 
 
