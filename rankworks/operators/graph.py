@@ -137,9 +137,9 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
     return verts.crossJoin(F.broadcast(n)).select("id", (F.lit(1.0) / F.col("n")).alias("rank"))
 
 
-def weighted_edges(edges: DataFrame) -> DataFrame:
-    """Distinct edges with ``w = 1 / out_degree(src)``: ``(src, dst, w)``."""
-    dist = distinct_edges(edges)
+def weighted_edges(edges: DataFrame, already_distinct: bool = False) -> DataFrame:
+    """Distinct edges with ``w = 1 / out_degree(src)``: ``(src, dst, out_degree, w)``."""
+    dist = edges.select("src", "dst") if already_distinct else distinct_edges(edges)
     deg = dist.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     return dist.join(deg, "src").select(
         "src", "dst", "out_degree", (F.lit(1.0) / F.col("out_degree")).alias("w")
@@ -285,7 +285,7 @@ def _prepare(edges: DataFrame, broadcast_pages: int, hub_edges: int, num_partiti
     dist = durable(distinct_edges(edges))
     verts = durable(vertices(dist))
     n = verts.count()
-    wedges = weighted_edges(dist)
+    wedges = weighted_edges(dist, already_distinct=True)
     if n <= broadcast_pages:
         return verts, n, durable(wedges.select("src", "dst", "w")), None
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
