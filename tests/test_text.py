@@ -199,3 +199,14 @@ def test_other_delimiters(spark):
     d = docs(spark, [("d", "a-b c|d ^e")])
     assert [r.term for r in T.tokenize(d, delimiters=" |").orderBy("pos").collect()] == ["a-b", "c", "d", "^e"]
     assert [r.term for r in T.tokenize(d, delimiters=" ^-").orderBy("pos").collect()] == ["a", "b", "c|d", "e"]
+
+
+def test_documents_table_figures(spark, data_root):
+    from rankworks.plans import corpus_jobs as C
+
+    d = f"{data_root}/sf0.01"
+    top = C.top_100_terms_documents(spark, d).filter("position = 1").first()
+    assert (top.term, top.doc, top.tfidf) == ("osrañ", 909, 5.521460918)
+    scores = C.tfidf_documents(spark, d)
+    assert scores.count() == 250004
+    assert scores.select("term").distinct().count() == 68845
