@@ -157,3 +157,16 @@ def test_approx_pagerank_within_its_stated_error(spark, data_root):
         for page, r in exact.items():
             allowed = 0.1 * r if r >= 10 / n else 1 / n
             assert abs(approx[page] - r) <= allowed
+
+
+def test_pagerank_laws_on_the_link_table(spark, data_root):
+    from rankworks.plans.link_jobs import link_edges
+
+    e = link_edges(spark, f"{data_root}/sf0.001")
+    ranks = {r.id: r.rank for r in G.pagerank(e).collect()}
+    n = len(ranks)
+    assert all(r >= 0.15 / n - 1e-15 for r in ranks.values())
+    dangling = {r.id for r in G.dangling_pages(e).collect()}
+    assert sum(ranks.values()) <= 1 and (not dangling or sum(ranks.values()) < 1)
+    for r in G.orphan_pages(e).collect():
+        assert math.isclose(ranks[r.id], 0.15 / n, rel_tol=1e-12)

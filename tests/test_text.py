@@ -210,3 +210,16 @@ def test_documents_table_figures(spark, data_root):
     scores = C.tfidf_documents(spark, d)
     assert scores.count() == 250004
     assert scores.select("term").distinct().count() == 68845
+
+
+def test_scores_do_not_depend_on_partitioning(spark, data_root):
+    from rankworks.plans import corpus_jobs as C
+
+    d = f"{data_root}/sf0.001"
+    base = {(r.term, r.doc): round(r.tfidf, 12) for r in C.tfidf(spark, d).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = {(r.term, r.doc): round(r.tfidf, 12) for r in C.tfidf(spark, d).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert base == other
