@@ -223,3 +223,20 @@ def test_scores_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_sketch_queries_meet_their_error_bounds(spark, data_root):
+    from rankworks.plans import corpus_jobs as C
+    from rankworks.plans import link_jobs as L
+
+    d = f"{data_root}/sf0.001"
+    vocab = C.approx_vocabulary_size(spark, d).first()
+    summary = C.corpus_summary(spark, d).first()
+    assert abs(vocab.n_terms_approx / summary.n_terms - 1) <= 0.02 and vocab.n_tokens == summary.n_tokens
+    pages = L.approx_distinct_pages(spark, d).first()
+    assert abs(pages.n_pages_approx / L.vertex_count(spark, d).first().n_vertices - 1) <= 0.02
+    totals = {r.term: r.n for r in C.vocabulary(spark, d).collect()}
+    t = sum(totals.values())
+    got = {r.term: r.est_count for r in C.approx_frequent_terms(spark, d).collect()}
+    assert {term for term, c in totals.items() if c >= 0.001 * t} <= set(got)
+    assert all(totals[term] >= 0.0005 * t and abs(n - totals[term]) <= 0.0001 * t for term, n in got.items())
