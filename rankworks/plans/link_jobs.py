@@ -104,7 +104,7 @@ def top_100_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank_previous_iterate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The iterate before the one that passed the test, as the original job printed."""
+    """The iterate one step before the one that passed the convergence test."""
     return G.pagerank(link_edges(spark, data_dir), result="previous").select(
         "id", "rank", "iterations"
     )
