@@ -228,3 +228,64 @@ LINK_RECIPROCITY_SQL = (
     "count(*) FILTER (WHERE b.src IS NOT NULL AND e.src <> e.dst)::DOUBLE / count(*) AS share "
     "FROM dedges e LEFT JOIN dedges b ON e.src = b.dst AND e.dst = b.src GROUP BY e.src"
 )
+
+
+def _pagerank_sql(steps: int, tol: str | None, select: str) -> str:
+    """PageRank unrolled over ``steps`` materialised steps, then ``select``.
+
+    ``states`` holds every step's ranks ``(k, id, rank, prev)``; ``run`` holds
+    the chosen step ``k`` (the first step from 2 on where every page changed
+    by less than ``tol``, else the last) and whether it converged.
+    """
+    ctes = [
+        "w AS (SELECT e.src, e.dst, 1.0::DOUBLE / d.out_degree AS w FROM dedges e JOIN deg d ON e.src = d.src)",
+        "r0 AS MATERIALIZED (SELECT id, 1.0::DOUBLE / nv.n AS rank FROM verts, nv)",
+    ]
+    for k in range(1, steps + 1):
+        ctes.append(
+            f"r{k} AS MATERIALIZED (SELECT v.id, 0.15::DOUBLE / nv.n + 0.85::DOUBLE * coalesce(i.x, 0.0) AS rank, "
+            f"p.rank AS prev FROM verts v JOIN r{k - 1} p ON v.id = p.id LEFT JOIN (SELECT w.dst AS id, "
+            f"sum(q.rank * w.w) AS x FROM w JOIN r{k - 1} q ON w.src = q.id GROUP BY w.dst) i ON v.id = i.id, nv)"
+        )
+    ctes.append(
+        "states AS (" + " UNION ALL ".join(f"SELECT {k} AS k, id, rank, prev FROM r{k}" for k in range(1, steps + 1)) + ")"
+    )
+    if tol is None:
+        ctes.append(f"run AS (SELECT {steps} AS k, false AS converged)")
+    else:
+        ctes.append(
+            f"checks AS (SELECT k, bool_and(abs(rank - prev) < {tol}) AS ok FROM states, nv WHERE k >= 2 GROUP BY k)"
+        )
+        ctes.append(
+            f"run AS (SELECT coalesce(min(k) FILTER (WHERE ok), {steps}) AS k, "
+            f"coalesce(min(k) FILTER (WHERE ok), 0) > 0 AS converged FROM checks)"
+        )
+    return "WITH " + EDGES_CTE + ", " + ", ".join(ctes) + " " + select
+
+
+_FINAL = "SELECT s.id, s.rank, s.prev, run.k::BIGINT AS iterations, run.converged FROM states s JOIN run ON s.k = run.k"
+# Ranks that agree to 12 significant digits count as equal when ordering pages.
+_PAGE_ORDER = "ORDER BY printf('%.11e', rank)::DOUBLE DESC, id"
+
+PAGERANK_SQL = _pagerank_sql(30, "0.0001", f"SELECT id, rank, iterations, converged FROM ({_FINAL})")
+PAGERANK_PREVIOUS_ITERATE_SQL = _pagerank_sql(30, "0.0001", f"SELECT id, prev AS rank, iterations FROM ({_FINAL})")
+PAGERANK_FIXED_STEPS_SQL = _pagerank_sql(10, None, f"SELECT id, rank FROM ({_FINAL})")
+RANK_DELTA_SQL = _pagerank_sql(
+    2, None, "SELECT id, prev AS rank_before, rank AS rank_after, abs(rank - prev) AS delta FROM states WHERE k = 2"
+)
+CONVERGENCE_CHECK_SQL = _pagerank_sql(
+    2, None,
+    "SELECT count(*)::BIGINT AS n_vertices, count(*) FILTER (WHERE abs(rank - prev) < 0.0001)::BIGINT AS n_converged, "
+    "count(*) = count(*) FILTER (WHERE abs(rank - prev) < 0.0001) AS converged FROM states WHERE k = 2",
+)
+RANK_PAGES_SQL = _pagerank_sql(
+    30, "0.0001",
+    f"SELECT row_number() OVER ({_PAGE_ORDER})::BIGINT AS position, id, rank FROM ({_FINAL})",
+)
+TOP_100_PAGES_SQL = _pagerank_sql(
+    30, "0.0001",
+    f"SELECT row_number() OVER ({_PAGE_ORDER})::BIGINT AS position, id, rank FROM ({_FINAL}) {_PAGE_ORDER} LIMIT 100",
+)
+DANGLING_PAGES_SQL = _pagerank_sql(
+    30, "0.0001", f"SELECT f.id, f.rank FROM ({_FINAL}) f WHERE f.id NOT IN (SELECT src FROM dedges)"
+)
