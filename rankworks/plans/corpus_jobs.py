@@ -286,3 +286,30 @@ TOP_100_TERMS_DOCUMENTS_SQL = (
     "WITH " + DOCUMENTS_CTE + "SELECT row_number() OVER (ORDER BY round(tfidf, 9) DESC, term, doc)::BIGINT "
     "AS position, term, doc, round(tfidf, 9) AS tfidf FROM scores ORDER BY position LIMIT 100"
 )
+WRITE_KEY_VALUE_SQL = (
+    "WITH " + CORPUS_CTE + "SELECT term || ',' || doc || chr(9) || CAST(n AS VARCHAR) AS line FROM counts"
+)
+
+LANGUAGE_CTE = r"""
+ndocs AS (SELECT lang, count(DISTINCT doc_id)::BIGINT AS n FROM documents GROUP BY lang),
+raw_tokens AS (
+  SELECT lang, doc_id AS doc,
+         unnest(regexp_extract_all(text, '[^ \t\n\r\f,.:;?!\[\]''#()_"*/$%&<>+=@-]+')) AS tok
+  FROM documents WHERE text IS NOT NULL
+),
+tokens AS (
+  SELECT lang, doc, lower(regexp_replace(replace(tok, 'İ', 'i̇'),
+               '(\p{L}\p{M}*)Σ(\p{M}*)(\P{L}|$)', '\1ς\2\3', 'g')) AS term
+  FROM raw_tokens
+),
+counts AS (SELECT lang, term, doc, count(*)::BIGINT AS n FROM tokens GROUP BY lang, term, doc),
+lens AS (SELECT doc, sum(n)::BIGINT AS doc_len FROM counts GROUP BY doc),
+freqs AS (SELECT lang, term, count(*)::BIGINT AS df FROM counts GROUP BY lang, term)
+"""
+
+TFIDF_PER_LANGUAGE_SQL = (
+    "WITH " + LANGUAGE_CTE + "SELECT c.lang, c.term, c.doc, (c.n::DOUBLE / l.doc_len) * ln(d.n::DOUBLE / f.df) AS tfidf "
+    "FROM counts c JOIN lens l ON c.doc = l.doc "
+    "JOIN freqs f ON c.term = f.term AND c.lang IS NOT DISTINCT FROM f.lang "
+    "JOIN ndocs d ON c.lang IS NOT DISTINCT FROM d.lang"
+)

@@ -230,7 +230,7 @@ LINK_RECIPROCITY_SQL = (
 )
 
 
-def _pagerank_sql(steps: int, tol: str | None, select: str) -> str:
+def pagerank_sql(steps: int, tol: str | None, select: str) -> str:
     """PageRank unrolled over ``steps`` materialised steps, then ``select``.
 
     ``states`` holds every step's ranks ``(k, id, rank, prev)``; ``run`` holds
@@ -263,29 +263,41 @@ def _pagerank_sql(steps: int, tol: str | None, select: str) -> str:
     return "WITH " + EDGES_CTE + ", " + ", ".join(ctes) + " " + select
 
 
-_FINAL = "SELECT s.id, s.rank, s.prev, run.k::BIGINT AS iterations, run.converged FROM states s JOIN run ON s.k = run.k"
+FINAL_RANKS_SQL = "SELECT s.id, s.rank, s.prev, run.k::BIGINT AS iterations, run.converged FROM states s JOIN run ON s.k = run.k"
 # Ranks that agree to 12 significant digits count as equal when ordering pages.
-_PAGE_ORDER = "ORDER BY printf('%.11e', rank)::DOUBLE DESC, id"
+PAGE_ORDER_SQL = "ORDER BY printf('%.11e', rank)::DOUBLE DESC, id"
 
-PAGERANK_SQL = _pagerank_sql(30, "0.0001", f"SELECT id, rank, iterations, converged FROM ({_FINAL})")
-PAGERANK_PREVIOUS_ITERATE_SQL = _pagerank_sql(30, "0.0001", f"SELECT id, prev AS rank, iterations FROM ({_FINAL})")
-PAGERANK_FIXED_STEPS_SQL = _pagerank_sql(10, None, f"SELECT id, rank FROM ({_FINAL})")
-RANK_DELTA_SQL = _pagerank_sql(
+PAGERANK_SQL = pagerank_sql(100, "0.0001", f"SELECT id, rank, iterations, converged FROM ({FINAL_RANKS_SQL})")
+PAGERANK_PREVIOUS_ITERATE_SQL = pagerank_sql(100, "0.0001", f"SELECT id, prev AS rank, iterations FROM ({FINAL_RANKS_SQL})")
+PAGERANK_FIXED_STEPS_SQL = pagerank_sql(10, None, f"SELECT id, rank FROM ({FINAL_RANKS_SQL})")
+RANK_DELTA_SQL = pagerank_sql(
     2, None, "SELECT id, prev AS rank_before, rank AS rank_after, abs(rank - prev) AS delta FROM states WHERE k = 2"
 )
-CONVERGENCE_CHECK_SQL = _pagerank_sql(
+CONVERGENCE_CHECK_SQL = pagerank_sql(
     2, None,
     "SELECT count(*)::BIGINT AS n_vertices, count(*) FILTER (WHERE abs(rank - prev) < 0.0001)::BIGINT AS n_converged, "
     "count(*) = count(*) FILTER (WHERE abs(rank - prev) < 0.0001) AS converged FROM states WHERE k = 2",
 )
-RANK_PAGES_SQL = _pagerank_sql(
-    30, "0.0001",
-    f"SELECT row_number() OVER ({_PAGE_ORDER})::BIGINT AS position, id, rank FROM ({_FINAL})",
+RANK_PAGES_SQL = pagerank_sql(
+    100, "0.0001",
+    f"SELECT row_number() OVER ({PAGE_ORDER_SQL})::BIGINT AS position, id, rank FROM ({FINAL_RANKS_SQL})",
 )
-TOP_100_PAGES_SQL = _pagerank_sql(
-    30, "0.0001",
-    f"SELECT row_number() OVER ({_PAGE_ORDER})::BIGINT AS position, id, rank FROM ({_FINAL}) {_PAGE_ORDER} LIMIT 100",
+TOP_100_PAGES_SQL = pagerank_sql(
+    100, "0.0001",
+    f"SELECT row_number() OVER ({PAGE_ORDER_SQL})::BIGINT AS position, id, rank FROM ({FINAL_RANKS_SQL}) {PAGE_ORDER_SQL} LIMIT 100",
 )
-DANGLING_PAGES_SQL = _pagerank_sql(
-    30, "0.0001", f"SELECT f.id, f.rank FROM ({_FINAL}) f WHERE f.id NOT IN (SELECT src FROM dedges)"
+DANGLING_PAGES_SQL = pagerank_sql(
+    100, "0.0001", f"SELECT f.id, f.rank FROM ({FINAL_RANKS_SQL}) f WHERE f.id NOT IN (SELECT src FROM dedges)"
+)
+PAGERANK_RELATIVE_TOLERANCE_SQL = pagerank_sql(
+    100, "0.01 / nv.n", f"SELECT id, rank, iterations, converged FROM ({FINAL_RANKS_SQL})"
+)
+GRAPH_SUMMARY_SQL = pagerank_sql(
+    100, "0.0001",
+    f"SELECT (SELECT count(*) FROM edges)::BIGINT AS edge_rows, (SELECT count(*) FROM dedges)::BIGINT AS n_distinct_edges, "
+    "(SELECT n FROM nv) AS n_pages, (SELECT count(*) FROM dedges WHERE src = dst)::BIGINT AS n_self_links, "
+    "(SELECT count(*) FROM verts WHERE id NOT IN (SELECT src FROM dedges))::BIGINT AS n_no_out, "
+    "(SELECT count(*) FROM verts WHERE id NOT IN (SELECT dst FROM dedges))::BIGINT AS n_no_in, "
+    f"(SELECT any_value(iterations) FROM ({FINAL_RANKS_SQL})) AS steps, (SELECT sum(rank) FROM ({FINAL_RANKS_SQL})) AS rank_sum, "
+    f"t.id AS top_page, t.rank AS top_rank FROM (SELECT id, rank FROM ({FINAL_RANKS_SQL}) {PAGE_ORDER_SQL} LIMIT 1) t",
 )
