@@ -230,9 +230,10 @@ LINK_RECIPROCITY_SQL = (
 )
 
 
-def pagerank_sql(steps: int, tol: str | None, select: str) -> str:
+def pagerank_sql(steps: int, tol: str | None, select: str, edges_cte: str = EDGES_CTE) -> str:
     """PageRank unrolled over ``steps`` materialised steps, then ``select``.
 
+    ``edges_cte`` defines ``edges``, ``dedges``, ``verts``, ``deg`` and ``nv``.
     ``states`` holds every step's ranks ``(k, id, rank, prev)``; ``run`` holds
     the chosen step ``k`` (the first step from 2 on where every page changed
     by less than ``tol``, else the last) and whether it converged.
@@ -260,7 +261,7 @@ def pagerank_sql(steps: int, tol: str | None, select: str) -> str:
             f"run AS (SELECT coalesce(min(k) FILTER (WHERE ok), {steps}) AS k, "
             f"coalesce(min(k) FILTER (WHERE ok), 0) > 0 AS converged FROM checks)"
         )
-    return "WITH " + EDGES_CTE + ", " + ", ".join(ctes) + " " + select
+    return "WITH " + edges_cte + ", " + ", ".join(ctes) + " " + select
 
 
 FINAL_RANKS_SQL = "SELECT s.id, s.rank, s.prev, run.k::BIGINT AS iterations, run.converged FROM states s JOIN run ON s.k = run.k"
