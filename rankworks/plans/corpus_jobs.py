@@ -313,3 +313,13 @@ TFIDF_PER_LANGUAGE_SQL = (
     "JOIN freqs f ON c.term = f.term AND c.lang IS NOT DISTINCT FROM f.lang "
     "JOIN ndocs d ON c.lang IS NOT DISTINCT FROM d.lang"
 )
+SIMILAR_DOCUMENTS_SQL = (
+    "WITH " + CORPUS_CTE + ", nz AS (SELECT doc, term, tfidf FROM scores WHERE tfidf <> 0), "
+    "norms AS (SELECT doc, sqrt(sum(tfidf * tfidf)) AS norm FROM nz GROUP BY doc), "
+    "v AS (SELECT nz.doc, nz.term, nz.tfidf / norms.norm AS w FROM nz JOIN norms ON nz.doc = norms.doc), "
+    "sims AS (SELECT a.doc AS doc, b.doc AS other_doc, sum(a.w * b.w) AS similarity "
+    "FROM v a JOIN v b ON a.term = b.term AND a.doc <> b.doc GROUP BY a.doc, b.doc), "
+    "ranked AS (SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY round(similarity, 9) DESC, other_doc) "
+    "AS rank, other_doc, least(similarity, 1.0) AS similarity FROM sims WHERE round(similarity, 9) > 0) "
+    "SELECT doc, rank::BIGINT AS rank, other_doc, similarity FROM ranked WHERE rank <= 5"
+)
