@@ -349,13 +349,15 @@ def pagerank(
     base = (1.0 - damping) / n
 
     if start is None:
+        # A constant projection of the materialised page table: no new lineage.
         state = verts.select("id", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
     else:
         prev = F.col("prev") if "prev" in start.columns else F.lit(None).cast("double")
-        state = verts.join(start.select("id", "rank", prev.alias("prev")), "id", "left").select(
-            "id", F.coalesce("rank", F.lit(1.0 / n)).alias("rank"), "prev"
+        state = durable(
+            verts.join(start.select("id", "rank", prev.alias("prev")), "id", "left").select(
+                "id", F.coalesce("rank", F.lit(1.0 / n)).alias("rank"), "prev"
+            )
         )
-    state = durable(state)
 
     k = start_step
     # A saved state that carries its previous ranks may already have settled.
