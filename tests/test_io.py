@@ -114,8 +114,10 @@ def test_tfidf_job_writes_four_stages(spark, scratch):
     assert stage4[-1] == "fish,d2\t0.0"
     with open(os.path.join(stages[0], [n for n in os.listdir(stages[0]) if n.startswith("part-")][0])) as fh:
         assert "\t" in fh.readline()
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         jobs.tfidf_job(spark, os.path.join(scratch, "in"), *stages)
+    again = jobs.tfidf_job(spark, os.path.join(scratch, "in"), *stages, overwrite=True)
+    assert sorted(again.collect()) == sorted(ranked)
     resumed = jobs.tfidf_resume_from_counts(
         spark, stages[0], 2, *[os.path.join(scratch, f"again{i}") for i in range(2, 5)]
     )
@@ -136,8 +138,9 @@ def test_pagerank_job_resumes(spark, scratch):
     assert sorted((r.id, r.rank, r.iterations) for r in resumed.collect()) == sorted(
         (r.id, r.rank, r.iterations) for r in got
     )
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         jobs.pagerank_job(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out1"), os.path.join(scratch, "s3"))
+    assert not os.path.exists(os.path.join(scratch, "s3"))
 
 
 def test_term_counts_round_trip_through_stage_files(spark, scratch):
