@@ -47,3 +47,13 @@ def test_large_graph_edges_are_read_bucketed(spark, data_root):
         assert "Bucketed: true" in text
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_touches_scans_with_too_few_partitions(spark):
+    from rankworks.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(0, 100, numPartitions=1)
+    many = spark.range(0, 100, numPartitions=cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many) is many
