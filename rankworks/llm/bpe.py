@@ -26,9 +26,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from rankworks.llm.arrays import Texts, blocks, ragged, text_column
 from rankworks.llm.packed import pack, unpack
-from rankworks.llm.pretokens import merger, pieces, ranks_of_tiktoken
+from rankworks.llm.pretokens import Pieces, merger, pieces, ranks_of_tiktoken
 
-SEGMENT_BYTES = 4_000_000
+SEGMENT_BYTES = 1_600_000
 """Bytes of text whose distinct words travel together."""
 
 
@@ -43,59 +43,72 @@ def encode(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_col
     ``ranks_file`` is a ``.tiktoken`` file, read on the driver; special tokens
     are not used.  Null and empty texts get an empty array.  Repeated rows and
     ids stay as they are, and other columns are ignored.
+
+    The input is read twice, once for its words and once for their order, so
+    that the order is shuffled only once.  Both passes have to see the same
+    rows in the same partitions, as they do for tables and files; a segment
+    that differs fails the job.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranks = spark.sparkContext.broadcast(read_file(ranks_file))  # a vocabulary of fixed size
     given = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
     kind = given.schema["id"].dataType.simpleString()
-    row = f"goes_to long, segment long, part int, owners array<{kind}>, data binary"
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The partition and the place in it name a segment, so that a task that runs again gives the same names.
-        first = TaskContext.get().partitionId() << 32
-        for n, block in enumerate(blocks(batches, size=SEGMENT_BYTES)):
-            yield _segment(block, first + n, parts)
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment, block in _segments(batches):
+            yield _words(segment, block, parts)
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment, block in _segments(batches):
+            yield _order(segment, block, parts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _merge(batches, ranks.value)
 
-    merged = given.mapInArrow(cut, row).repartition(parts, "goes_to").mapInArrow(merge, row)
-    whole = merged.groupBy("segment").applyInArrow(_reassemble, f"id {kind}, ids array<int>")
-    return whole.withColumnRenamed("id", id_column)
+    sent = "segment long, part int, data binary"
+    merged = given.mapInArrow(words, sent).repartition(parts, "part").mapInArrow(merge, sent)
+    ordered = given.mapInArrow(order, f"{sent}, owners array<{kind}>")
+    rows = ordered.unionByName(merged, allowMissingColumns=True)
+    return rows.groupBy("segment").applyInArrow(_reassemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
-def _rows(segment: int, goes_to: list[int], parts: list[int], owners: pa.Array, data: list[bytes]) -> pa.RecordBatch:
-    """Rows of one segment; the first row holds the ids of its texts."""
-    firsts = pa.array([0] + [len(owners)] * len(parts), pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(goes_to, pa.int64()),
-            pa.array([segment] * len(parts), pa.int64()),
-            pa.array(parts, pa.int32()),
-            pa.ListArray.from_arrays(firsts, owners),
-            pa.array(data, pa.binary()),
-        ],
-        names=["goes_to", "segment", "part", "owners", "data"],
-    )
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Blocks of rows, named by their partition and their place in it."""
+    first = TaskContext.get().partitionId() << 32
+    for n, block in enumerate(blocks(batches, size=SEGMENT_BYTES)):
+        yield first + n, block
 
 
-def _segment(block: pa.RecordBatch, segment: int, parts: int) -> pa.RecordBatch:
-    """A row with the order of the words (part -1), and a row with the distinct words of each part."""
+def _distinct(block: pa.RecordBatch, parts: int) -> tuple[Texts, Pieces, np.ndarray, np.ndarray]:
+    """The pieces of a block, the part that each distinct one goes to, and their order by part."""
     texts = Texts.of(text_column(block))
     found = pieces(texts)
     home = (found.hashes % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(home, kind="stable")
-    number = np.empty(len(order), np.uint16 if len(order) <= 65536 else np.uint32)
-    number[order] = np.arange(len(order))
-    words_of_text = np.diff(np.searchsorted(found.starts, texts.bounds))
-    data = [pack(words_of_text, np.array([number.itemsize]), number[found.of])]
+    return texts, found, home, np.argsort(home, kind="stable")
+
+
+def _words(segment: int, block: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """For each part a row with the distinct words of the segment that belong to it."""
+    _, found, home, order = _distinct(block, parts)
     ends = np.searchsorted(home[order], np.arange(parts + 1))
     used = np.flatnonzero(np.diff(ends)).tolist()
+    data = []
     for part in used:
         words = [found.distinct[i].encode() for i in order[ends[part] : ends[part + 1]].tolist()]
-        data.append(pack(np.array([len(w) for w in words], np.int32), np.frombuffer(b"".join(words), np.uint8)))
-    return _rows(segment, [segment, *used], [-1, *used], block.column("id"), data)
+        data.append(pack(np.array([len(w) for w in words]), np.frombuffer(b"".join(words), np.uint8)))
+    return pa.record_batch([pa.array([segment] * len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(data, pa.binary())], names=["segment", "part", "data"])
+
+
+def _order(segment: int, block: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """One row (part -1) with the number of each word of the segment, in the order of the texts."""
+    texts, found, _, order = _distinct(block, parts)
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    words_of_text = np.diff(np.searchsorted(found.starts, texts.bounds))
+    owners = pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block.column("id"))
+    data = pack(words_of_text, np.array([len(order)]), number[found.of])
+    return pa.record_batch([pa.array([segment], pa.int64()), pa.array([-1], pa.int32()), pa.array([data], pa.binary()), owners], names=["segment", "part", "data", "owners"])
 
 
 @functools.lru_cache(maxsize=1)
@@ -109,10 +122,8 @@ def _merge(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.Recor
     encoding = _merger(ranks)
     for batch in batches:
         data = batch.column("data").to_pylist()
-        for row, part in enumerate(batch.column("part").to_pylist()):
-            if part < 0:
-                continue
-            lengths, letters = unpack(data[row], np.int32, np.uint8)
+        for row in range(batch.num_rows):
+            lengths, letters = unpack(data[row], 2)
             letters, ends = letters.tobytes(), np.cumsum(lengths).tolist()
             ids = []
             for start, end in zip([0, *ends], ends, strict=False):
@@ -120,7 +131,7 @@ def _merge(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.Recor
                 if word not in known:
                     known[word] = encoding.encode_to_numpy(word.decode())
                 ids.append(known[word])
-            data[row] = pack(np.array([len(i) for i in ids], np.int32), np.concatenate(ids))
+            data[row] = pack(np.array([len(i) for i in ids]), np.concatenate(ids))
         yield batch.set_column(batch.schema.get_field_index("data"), "data", pa.array(data, pa.binary()))
 
 
@@ -128,15 +139,16 @@ def _reassemble(segment: pa.Table) -> pa.Table:
     """Put the ids of a segment's words in the order of its texts."""
     segment = segment.sort_by("part")
     owners, data = segment.column("owners").combine_chunks(), segment.column("data").to_pylist()
-    words_of_text, size, order = unpack(data[0], np.int64, np.int64, np.uint8)
-    order = order.view(np.uint16 if size[0] == 2 else np.uint32)
-    merged = [unpack(d, np.int32, np.uint32) for d in data[1:]]
-    lengths = np.concatenate([np.zeros(0, np.int32), *(m[0] for m in merged)])
-    ids = np.concatenate([np.zeros(0, np.uint32), *(m[1] for m in merged)]).astype(np.int32)
+    words_of_text, known, order = unpack(data[0], 3)
+    merged = [unpack(d, 2) for d in data[1:]]
+    lengths = np.concatenate([np.zeros(0, np.int64), *(m[0] for m in merged)]).astype(np.int64)
+    ids = np.concatenate([np.zeros(0, np.int32), *(m[1] for m in merged)]).astype(np.int32)
+    if segment.column("part")[0].as_py() != -1 or len(lengths) != known[0]:
+        raise ValueError("the two passes over the input differ; write it to a table first")
     firsts = np.cumsum(lengths, dtype=np.int64) - lengths
     taken = np.zeros(len(order) + 1, np.int64)
     np.cumsum(lengths[order], out=taken[1:])
-    bounds = taken[np.concatenate([[0], np.cumsum(words_of_text)])]
+    bounds = taken[np.concatenate([[0], np.cumsum(words_of_text, dtype=np.int64)])]
     tokens = pa.array(ids[ragged(firsts[order], lengths[order])])
     return pa.table({"id": owners.slice(0, 1).flatten(), "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), tokens)})
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankworks.llm import bpe, packing
+from rankworks.llm import bpe, packing, quality, toxicity
+from rankworks.llm.storage import stored
 from rankworks.llm.token_counts import token_counts
+from rankworks.llm.vector_search import nearest
 from rankworks.plans.tables import table
 
 
@@ -55,3 +57,34 @@ def packed_sequences(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed_sequences(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition and vocabulary fit of every document, and whether it is kept."""
+    measured = quality.measure_texts(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+    return quality.judge(stored(measured, "text-measures")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *quality.FERTILITY
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0), dimensions=64)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the fifth of the documents whose labels no model may see."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A model learned from the labels outside the held-out fifth."""
+    return toxicity.fit(docs, labels.filter(~held_out()))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document."""
+    docs = table(spark, folder, "documents")
+    scores = toxicity.score(docs, toxicity_model(docs, table(spark, folder, "labels")))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -5,17 +5,20 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+CODEC = pa.Codec("zstd", compression_level=5)
+
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """The arrays one after the other, with their sizes in front, compressed with zstd."""
-    sizes = np.array([a.nbytes for a in arrays], np.int64).tobytes()
-    raw = b"".join([sizes, *(np.ascontiguousarray(a).tobytes() for a in arrays)])
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    """The arrays of non-negative integers in one value, each at the narrowest type that holds it."""
+    narrow = [a.astype(np.min_scalar_type(int(a.max())) if len(a) else np.uint8) for a in arrays]
+    head = np.array([[a.itemsize, a.nbytes] for a in narrow], np.int64)
+    raw = b"".join([head.tobytes(), *(a.tobytes() for a in narrow)])
+    return len(raw).to_bytes(8, "little") + CODEC.compress(raw, asbytes=True)
 
 
-def unpack(data: bytes, *types: type | str) -> list[np.ndarray]:
-    """The arrays that ``pack`` was given; ``types`` are their dtypes in order."""
-    raw = pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    sizes = np.frombuffer(raw, np.int64, len(types))
-    ends = 8 * len(types) + np.cumsum(sizes)
-    return [np.frombuffer(raw[end - size : end], kind) for kind, size, end in zip(types, sizes, ends, strict=True)]
+def unpack(data: bytes, count: int) -> list[np.ndarray]:
+    """The ``count`` arrays that ``pack`` was given, as unsigned integers."""
+    raw = CODEC.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), asbytes=True)
+    head = np.frombuffer(raw, np.int64, 2 * count).reshape(count, 2)
+    ends = head.nbytes + np.cumsum(head[:, 1])
+    return [np.frombuffer(raw[end - size : end], f"u{item}") for (item, size), end in zip(head.tolist(), ends.tolist(), strict=True)]

@@ -40,6 +40,9 @@ class Vocabulary:
         self.whole = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
         self.remembered: dict[str, np.ndarray] = {}
         self.hash_at, self.id_at = self._prove(ranks)
+        self.partial = np.zeros(max([*ranks.values(), *self.special.values()]) + 1, bool)
+        """For each id whether it holds only a part of a character's bytes."""
+        self.partial[[i for token, i in ranks.items() if "\ufffd" in token.decode("utf-8", "replace") and "\ufffd".encode() not in token]] = True
 
     def _prove(self, ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         """A table from hash to token id, of the strings that encode alone as one token."""
