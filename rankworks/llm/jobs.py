@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankworks.llm import bpe, packing, quality, toxicity
+from rankworks.llm.licenses import scan_licenses
+from rankworks.llm.secrets import BASIC_KINDS, scan_secrets
 from rankworks.llm.storage import stored
 from rankworks.llm.token_counts import token_counts
 from rankworks.llm.vector_search import nearest
@@ -88,3 +90,36 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scores = toxicity.score(docs, toxicity_model(docs, table(spark, folder, "labels")))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence labels of every document, with the places of the basic phrases."""
+    found = scan_licenses(table(spark, folder, "documents"))
+    basic = F.filter("found", lambda x: x["basic"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    starts = F.transform(basic, lambda x: x["at"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(basic).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(basic).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials of every document by kind, and where they stand."""
+    found = scan_secrets(table(spark, folder, "documents"))
+    basic = F.filter("spans", lambda x: x["kind"].isin(list(BASIC_KINDS)))
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(number(k).cast("long").alias(f"n_{k}") for k in BASIC_KINDS),
+        F.sha2(listed(basic).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda x: x["live"])).cast("long").alias("n_live"),
+    )
