@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rankworks.llm import bpe, packing, quality, toxicity
 from rankworks.llm.licenses import scan_licenses
-from rankworks.llm.secrets import BASIC_KINDS, scan_secrets
+from rankworks.llm.repeats import remove_repeats
+from rankworks.llm.credentials import BASIC_KINDS, scan_secrets
 from rankworks.llm.storage import stored
 from rankworks.llm.token_counts import token_counts
 from rankworks.llm.vector_search import nearest
@@ -123,3 +124,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda x: x["live"])).cast("long").alias("n_live"),
     )
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier documents, and a digest of the rest."""
+    found = remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
