@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankworks.llm.storage import stored
+from rankworks.storage import stored
 
 #: Kinds of candidates in order: the pattern, the group that holds the value, and the value's least length.
 BASIC_KINDS = {
@@ -107,3 +107,19 @@ def scan_secrets(
     joined = scanned.drop("spans", "owner", "repository").join(spans, "row", "left")
     final = F.transform(F.coalesce("judged", F.array()), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["live"].alias("live")))
     return joined.select(*(F.col(f"kept_{n}").alias(c) for n, c in enumerate(keep)), final.alias("spans"))
+
+
+def blank_secrets(docs: DataFrame, mark: str = "[secret]", owner_column: str = "source") -> DataFrame:
+    """``docs`` with every live-looking credential replaced by ``mark``; copied examples stay."""
+    found = scan_secrets(docs, owner_column=owner_column, keep=tuple(docs.columns))
+    text = F.col("text")
+
+    def replace(state: Column, span: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        fresh = F.concat(state["out"], F.when(span["start"] >= state["at"], F.concat(before, F.lit(mark))).otherwise(""))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), fresh.alias("out"))
+
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    live = F.filter("spans", lambda s: s["live"])
+    return found.withColumn("text", F.when(F.size(live) > 0, F.aggregate(live, first, replace, rest)).otherwise(text)).drop("spans")

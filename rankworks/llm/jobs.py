@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rankworks.llm import bpe, packing, quality, toxicity
 from rankworks.llm.licenses import scan_licenses
+from rankworks.llm.near_duplicates import near_duplicates
 from rankworks.llm.repeats import remove_repeats
 from rankworks.llm.credentials import BASIC_KINDS, scan_secrets
-from rankworks.llm.storage import stored
+from rankworks.storage import stored
 from rankworks.llm.token_counts import token_counts
 from rankworks.llm.vector_search import nearest
 from rankworks.plans.tables import table
@@ -130,3 +131,8 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier documents, and a digest of the rest."""
     found = remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class and number of links of every document."""
+    return near_duplicates(table(spark, folder, "documents"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rankworks.llm.arrays import Texts, blocks, text_column
 from rankworks.llm.bpe import read_file
-from rankworks.llm.storage import stored
+from rankworks.storage import stored
 from rankworks.llm.whole_tokens import vocabulary
 
 BIN_ITEMS = 200_000

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from rankworks.llm.arrays import blocks, byte_view, flags, ragged, text_column
 from rankworks.llm.packed import pack, unpack
-from rankworks.llm.storage import stored
+from rankworks.storage import stored
 
 WINDOW = 50
 SHORT = 20
@@ -220,13 +220,14 @@ def repeated_ranges(texts: DataFrame, parts: int) -> DataFrame:
     return joined(first.filter(~F.col("checked")).unionByName(second))
 
 
-def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Cut out every byte that is covered by a 50-byte string of a document with a smaller ``doc_id``.
 
     Texts are compared as UTF-8 bytes as they came, not as they are left, and
     strings never reach across documents.  Returns ``doc_id``, the columns in
     ``keep``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
-    stretches) and ``kept``, the remaining bytes.  One row per input row.
+    stretches) and ``kept``, the remaining bytes.  One row per input row.  With
+    ``whole_characters`` the bytes of characters that are cut apart go as well.
 
     Null texts count as empty.  A null ``doc_id`` counts as the largest.  Rows
     that share an id do not remove from each other; if they also have texts
@@ -256,7 +257,8 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                 gone = np.cumsum(edge)[:-1] > 0
                 removed.append(int(gone.sum()))
                 spans.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(gone) else 0)
-                left.append(own[~gone].tobytes())
+                rest = own[~gone].tobytes()
+                left.append(rest.decode("utf-8", "ignore").encode() if whole_characters else rest)
             columns = {c: block.column(c) for c in block.schema.names if c not in ("text", "ranges")}
             yield pa.record_batch([*columns.values(), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(left, pa.binary())], names=[*columns, "n_removed", "n_spans", "kept"])
 

@@ -298,3 +298,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.record_batch([block.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(raw, -30, 30))))], names=["doc_id", "score"])
 
     return given.mapInArrow(judge, f"doc_id {kind}, score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose texts score below the threshold, unchanged."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, bar = Reader(model.lexicon), np.log(threshold / (1 - threshold))
+        for block in blocks(batches):
+            yield block.filter(pa.array(reader.features(Texts.of(text_column(block))) @ model.weights < bar))
+
+    return docs.mapInArrow(keep, docs.schema)
