@@ -220,7 +220,9 @@ def learn_lexicon(sample: DataFrame, ratio: float = 15.0) -> dict[str, float]:
     total = counts.filter("entry = ''").first()
     if total is None or not total["toxic"] or not total["clean"]:
         return {}
-    rate = ((F.col("toxic") + 0.5) / total["toxic"]) / ((F.col("clean") + 0.5) / total["clean"])
+    # A cautious estimate: few uses in toxic texts prove little.
+    surely = F.greatest(F.col("toxic") - 1.6 * F.sqrt("toxic"), F.lit(0.1))
+    rate = (surely / total["toxic"]) / ((F.col("clean") + 1) / total["clean"])
     enough = max(4, total["texts"] // 60)
     kept = counts.filter((F.col("entry") != "") & (F.col("texts") >= enough)).withColumn("rate", rate).filter(F.col("rate") >= ratio)
     rows = {r["entry"]: r for r in kept.orderBy(F.desc("texts"), "entry").limit(LEXICON_ENTRIES * 8).collect()}
