@@ -30,10 +30,16 @@ MEASURES = (
 )
 
 
-def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key occurs more than once, and whether it occurred earlier."""
-    _, first, of, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    return counts[of] > 1, first[of] != np.arange(len(keys))
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurs more than once."""
+    ordered = np.sort(keys)
+    return np.isin(keys, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
+
+
+def _seen_before(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurred earlier."""
+    _, first, of = np.unique(keys, return_index=True, return_inverse=True)
+    return first[of] != np.arange(len(keys))
 
 
 def _base(texts: Texts) -> dict[str, np.ndarray]:
@@ -48,7 +54,7 @@ def _base(texts: Texts) -> dict[str, np.ndarray]:
     with_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[with_word], line_ends[with_word]
     line_of = np.searchsorted(bounds, line_starts, side="right").astype(np.uint64)
-    _, again = _repeated(mix(run_hashes(codes, line_starts, line_ends) + line_of))
+    again = _seen_before(mix(run_hashes(codes, line_starts, line_ends) + line_of))
     return {
         "n_words": np.diff(cut),
         "word_chars": per_text(ends - starts, starts, bounds),
@@ -67,7 +73,7 @@ def _in_repeated_window(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     for k in range(WINDOW):
         key = mix(key * np.uint64(3) + hashes[k : k + n])
     whole = np.flatnonzero(owner[:n] == owner[WINDOW - 1 :])
-    repeated, _ = _repeated(key[whole])
+    repeated = _repeated(key[whole])
     edge = np.zeros(len(hashes) + 1, np.int64)
     edge[whole[repeated]] += 1
     edge[whole[repeated] + WINDOW] -= 1
@@ -78,9 +84,10 @@ def _fertility(texts: Texts, bounds: np.ndarray, ids: np.ndarray, partial: np.nd
     sizes, chars = np.diff(bounds), np.diff(texts.bounds)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     places = np.arange(len(ids))
-    _, counts_at, counts = np.unique(owner * len(partial) + ids, return_index=True, return_counts=True)
-    share = counts / sizes[owner[counts_at]]
-    entropy = np.bincount(owner[counts_at], -share * np.log2(share), len(sizes))
+    pairs, counts = np.unique(owner * len(partial) + ids, return_counts=True)
+    holder = pairs // len(partial)
+    share = counts / sizes[holder]
+    entropy = np.bincount(holder, -share * np.log2(share), len(sizes))
     # A text of n tokens has at most log2(n) bits, so short texts are measured against that.
     most = np.log2(np.clip(sizes, 2, 1024))
     some = np.maximum(sizes, 1)
