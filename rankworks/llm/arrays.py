@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 700_000
 """Texts are handled in blocks of about this many bytes; a longer text makes a block of its own."""
 
 _WEIGHTS = np.random.default_rng(20260101).integers(0, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -28,7 +28,7 @@ from rankworks.llm.arrays import Texts, blocks, ragged, text_column
 from rankworks.llm.packed import pack, unpack
 from rankworks.llm.pretokens import Pieces, merger, pieces, ranks_of_tiktoken
 
-SEGMENT_BYTES = 1_600_000
+SEGMENT_BYTES = 1_200_000
 """Bytes of text whose distinct words travel together."""
 
 

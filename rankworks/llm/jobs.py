@@ -23,6 +23,20 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+BATCH_BYTES = "8m"
+"""Texts that are handed to a Python worker at a time; two workers share an executor's spare memory."""
+
+
+def bounded_batches(spark: SparkSession) -> SparkSession:
+    """Limit Arrow batches by their bytes, since 10,000 long texts would fill a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return spark
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    return table(bounded_batches(spark), folder, "documents")
+
+
 def encode_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to.
 
@@ -30,7 +44,7 @@ def encode_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     trip without moving the texts.
     """
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    tokens = bpe.decode(bpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    tokens = bpe.decode(bpe.encode(documents(spark, folder), ranks), ranks)
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -48,7 +62,7 @@ SEQUENCE_TOKENS = 2048
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the short-context limit."""
-    counts = token_counts(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+    counts = token_counts(documents(spark, folder), vocabulary("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -60,12 +74,12 @@ def packed_sequences(docs: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return packed_sequences(table(spark, folder, "documents"))
+    return packed_sequences(documents(spark, folder))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition and vocabulary fit of every document, and whether it is kept."""
-    measured = quality.measure_texts(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+    measured = quality.measure_texts(documents(spark, folder), vocabulary("byte_bpe_50k.json"))
     return quality.judge(stored(measured, "text-measures")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *quality.FERTILITY
     )
@@ -84,19 +98,20 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """A model learned from the labels outside the held-out fifth."""
+    bounded_batches(docs.sparkSession)
     return toxicity.fit(docs, labels.filter(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document."""
-    docs = table(spark, folder, "documents")
+    docs = documents(spark, folder)
     scores = toxicity.score(docs, toxicity_model(docs, table(spark, folder, "labels")))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence labels of every document, with the places of the basic phrases."""
-    found = scan_licenses(table(spark, folder, "documents"))
+    found = scan_licenses(documents(spark, folder))
     basic = F.filter("found", lambda x: x["basic"])
     labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
     starts = F.transform(basic, lambda x: x["at"])
@@ -114,7 +129,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials of every document by kind, and where they stand."""
-    found = scan_secrets(table(spark, folder, "documents"))
+    found = scan_secrets(documents(spark, folder))
     basic = F.filter("spans", lambda x: x["kind"].isin(list(BASIC_KINDS)))
     number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind))
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
@@ -129,10 +144,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier documents, and a digest of the rest."""
-    found = remove_repeats(table(spark, folder, "documents"))
+    found = remove_repeats(documents(spark, folder))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class and number of links of every document."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return near_duplicates(documents(spark, folder))

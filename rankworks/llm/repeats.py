@@ -184,7 +184,7 @@ def _settle(batches: Iterator[pa.RecordBatch], again: bool) -> Iterator[pa.Recor
             yield batch.filter(sent.is_null())
         for data in sent.drop_null().to_pylist():
             doc, size, of, begin, length, name, bucket = unpack(data, 7)
-            held.append((doc.astype(np.uint64).view(np.int64)[of], size.astype(np.int64)[of], begin.astype(np.int64), length.astype(np.int64), name.astype(np.uint64), bucket.astype(np.uint32)))
+            held.append((doc.astype(np.uint64).view(np.int64)[of], size.astype(np.int32)[of], begin.astype(np.int32), length.astype(np.int32), name.astype(np.uint64), bucket.astype(np.uint32)))
     if not held:
         return
     doc, size, begin, length, name, bucket = (np.concatenate(c) for c in zip(*held, strict=True))

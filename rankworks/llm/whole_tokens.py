@@ -19,7 +19,7 @@ from rankworks.llm.arrays import Texts, ragged, run_hashes
 from rankworks.llm.pretokens import SPLIT_PATTERN, merger, ranks_of_json, split
 
 SLOTS = 20
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 """Merged words that a process keeps for later texts, to bound its memory."""
 
 
