@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from rankworks.operators.ordering import number_rows, top_rows
 from rankworks.session import durable, scratch_path
+from rankworks.storage import stored
 
 DAMPING = 0.85
 TOLERANCE = 1e-4
@@ -99,14 +100,14 @@ def in_degrees(edges: DataFrame) -> DataFrame:
 def dangling_pages(edges: DataFrame) -> DataFrame:
     """Pages that are the source of no edge: ``(id)``."""
     return vertices(edges).join(
-        edges.select(F.col("src").alias("id")), "id", "left_anti"
+        edges.select(F.col("src").alias("id")).distinct(), "id", "left_anti"
     )
 
 
 def orphan_pages(edges: DataFrame) -> DataFrame:
     """Pages that are the target of no edge: ``(id)``."""
     return vertices(edges).join(
-        edges.select(F.col("dst").alias("id")), "id", "left_anti"
+        edges.select(F.col("dst").alias("id")).distinct(), "id", "left_anti"
     )
 
 
@@ -140,7 +141,8 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
 def weighted_edges(edges: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Distinct edges with ``w = 1 / out_degree(src)``: ``(src, dst, out_degree, w)``."""
     dist = edges.select("src", "dst") if already_distinct else distinct_edges(edges)
-    deg = dist.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    # Stored degrees make both inputs plain, so that adaptive execution can split a hub's edges.
+    deg = stored(dist.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")), "out-degrees")
     return dist.join(deg, "src").select(
         "src", "dst", "out_degree", (F.lit(1.0) / F.col("out_degree")).alias("w")
     )

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankworks.storage import stored
+
 DISTINCT_RSD = 0.005
 
 
@@ -75,8 +77,10 @@ def frequent_items(
     summaries = items.select(column).mapInPandas(
         misra_gries(column, k), "term string, count long, tokens long"
     )
-    totals = summaries.groupBy("term").agg(
-        F.sum("count").alias("est_count"), F.sum("tokens").alias("tokens")
+    # Stored, because the total and the counters are both read from it.
+    totals = stored(
+        summaries.groupBy("term").agg(F.sum("count").alias("est_count"), F.sum("tokens").alias("tokens")),
+        "frequent-items",
     )
     t = totals.filter(F.col("term").isNull()).select(F.col("tokens").alias("t"))
     return (

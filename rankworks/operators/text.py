@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rankworks.functions.text import TOKEN_PATTERN, token_array, token_pattern
 from rankworks.operators.ordering import number_rows, top_rows
 from rankworks.session import durable
+from rankworks.storage import stored
 
 
 def tokenize(corpus: DataFrame, pattern: str = TOKEN_PATTERN, delimiters: str | None = None) -> DataFrame:
@@ -121,8 +122,9 @@ def tfidf_from_counts(
 
     ``tfidf = (n / doc_len) * ln(N / df)``, no smoothing, no normalisation.
     """
-    lengths = document_length(counts, by)
-    freqs = document_frequency(counts, by)
+    # Stored tables are plain join inputs, so that adaptive execution can split a term found everywhere.
+    lengths = stored(document_length(counts, by), "document-lengths")
+    freqs = stored(document_frequency(counts, by), "document-frequencies")
     scored = _join(_join(counts, lengths, [*by, "doc"], null_safe=by), freqs, [*by, "term"], null_safe=by)
     scored = _attach_n_docs(scored, n_docs, by)
     return scored.select(

@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankworks.operators import components
 from rankworks.operators import graph as G
 from rankworks.operators.sketches import approx_distinct_count
 from rankworks.plans import jobs
 from rankworks.plans.tables import table
 from rankworks.session import durable, scratch_path
 from rankworks.sources.links import edges_from_lines
+from rankworks.storage import stored
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +144,13 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.orphan_pages(link_edges(spark, data_dir))
 
 
+def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The island of the link graph that each page belongs to, and its number of pages."""
+    found = stored(components.connected_components(link_edges(spark, data_dir), "src", "dst"), "page-components")
+    sizes = stored(found.groupBy("component").agg(F.count(F.lit(1)).alias("n_pages")), "component-sizes")
+    return found.join(sizes, "component").select(F.col("node").alias("id"), "component", "n_pages")
+
+
 def link_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each page's distinct links that link back to it."""
     return G.link_reciprocity(link_edges(spark, data_dir))
