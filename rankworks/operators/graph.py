@@ -9,48 +9,40 @@ Rank held by pages without out-links leaks away; nothing is redistributed or
 normalised.  The run stops at the first step k >= 2 where every page changed
 by strictly less than the tolerance, or at ``max_iter``.
 
-Execution plan of one step:
-
-* The weighted edges ``(src, dst, w = 1 / out_degree)`` are computed once and
-  written to the checkpoint folder; they never move again.
-* When the page count is at most ``broadcast_pages`` (it is counted exactly
-  first), the rank table is broadcast and joined to the edges where they lie.
-  Beyond that, the edges are written once as a table bucketed by source,
-  and the rank table is shuffled to the same buckets each step, so only
-  page-sized data moves.  A source with more than ``hub_edges`` out-links is split over
-  several partitions by a salt, its rank row copied once per salt.
+Execution plan of one step, the same at every size:
+
+* The weighted edges ``(src, dst, w = 1 / out_degree)`` are written once as a
+  table bucketed by source and never move again.  The edges of a page with
+  many links are dealt over several buckets by a salt, and its rank row is
+  copied once per salt.
+* The rank table is read from files, so Spark knows its size: it broadcasts
+  the table while that is below ``spark.sql.autoBroadcastJoinThreshold`` and
+  otherwise shuffles it, and only it, to the buckets.
 * Contributions are summed per target together with the previous rank
-  table, in one aggregate with map-side partial sums: a step shuffles once,
-  and a page that a third of all links point to costs one partial sum per
-  task.
-* Each new rank table, carrying the previous rank beside the new one, is
-  checkpointed, which cuts the lineage and survives lost executors; the
-  convergence test is then a one-row aggregate of that table.
+  table, in one aggregate with map-side partial sums: a page that a third of
+  all links point to costs one partial sum per task.
+* Each new rank table carries the previous rank beside the new one and is
+  written to the checkpoint folder, which cuts the lineage and survives lost
+  executors; the convergence test is a one-row aggregate of it.  Tables that
+  no later step reads are removed.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankworks.operators.ordering import number_rows, top_rows
-from rankworks.session import durable, scratch_path
-from rankworks.storage import stored
+from rankworks.storage import Scratch, stored
 
 DAMPING = 0.85
 TOLERANCE = 1e-4
 MAX_ITER = 100
 MIN_ITER = 2
 
-# Largest page count whose rank table is broadcast to every task.
-BROADCAST_PAGES = 1_000_000
-# Out-link count above which a source page is split over several partitions.
+# Out-links of a page that share a salt.
 HUB_EDGES = 1_000_000
 
-RANK_SCHEMA = "id string, rank double, iterations long, converged boolean"
-
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """One row per distinct ``(src, dst)``, self-links kept."""
@@ -211,105 +203,47 @@ def convergence_check(deltas: DataFrame, tol: float = TOLERANCE) -> DataFrame:
     )
 
 
-def _salted_edges(wedges: DataFrame, hub_edges: int) -> tuple[DataFrame, DataFrame]:
-    """Edges with a salt that splits hub sources, and the hub table ``(id, n_salts)``."""
-    hubs = (
-        wedges.filter(F.col("out_degree") > hub_edges)
-        .select(F.col("src").alias("id"), "out_degree")
-        .distinct()
-        .select("id", F.ceil(F.col("out_degree") / hub_edges).cast("int").alias("n_salts"))
-    )
-    n_salts = F.ceil(F.col("out_degree") / F.lit(hub_edges)).cast("int")
-    salted = wedges.select(
-        "src",
-        "dst",
-        "w",
-        F.when(F.col("out_degree") > hub_edges, F.pmod(F.xxhash64("dst"), n_salts))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("salt"),
-    )
-    return salted, hubs
+def _last_change(state: DataFrame) -> tuple[float, float]:
+    """The largest change of a page in the last step and the sum of all changes (one-row action)."""
+    change = F.coalesce(F.abs(F.col("rank") - F.col("prev")), F.lit(float("inf")))
+    return tuple(state.agg(F.max(change), F.sum(change)).first())
 
 
-def _settled(state: DataFrame, tol: float) -> bool:
-    """Whether every page changed by strictly less than ``tol`` (one-row action)."""
-    unsettled = state.filter(
-        ~F.coalesce(F.abs(F.col("rank") - F.col("prev")) < F.lit(tol), F.lit(False))
+def _prepare(scratch: Scratch, edges: DataFrame, hub_edges: int, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Pages ``(id, salts)`` and bucketed edges ``(src, salt, dst, w)``, each written once."""
+    dist = scratch.store(distinct_edges(edges), "edges")
+    salts = F.ceil(F.col("out_degree") / F.lit(hub_edges)).cast("int").alias("salts")
+    degrees = scratch.store(
+        dist.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).select("src", "out_degree", salts), "degrees"
     )
-    return unsettled.limit(1).count() == 0
-
-
-def _empty_ranks(spark) -> DataFrame:
-    return spark.createDataFrame([], RANK_SCHEMA)
-
+    pages = scratch.store(
+        vertices(dist).join(degrees.select(F.col("src").alias("id"), "salts"), "id", "left")
+        .select("id", F.coalesce("salts", F.lit(1)).alias("salts")),
+        "pages",
+    )
+    salted = dist.join(degrees, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), "salts").cast("int").alias("salt"), "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")
+    )
+    links = scratch.bucketed(salted, "weighted_edges", buckets, ["src", "salt"])
+    scratch.free("edges")
+    scratch.free("degrees")
+    return pages, links
 
-def _step(state: DataFrame, wedges: DataFrame, hubs: DataFrame | None, base: float, damping: float) -> DataFrame:
-    """One update ``(id, rank, prev)`` from ``(id, rank, ...)``, not yet materialised.
 
-    Without ``hubs`` the rank table is broadcast to the edges where they lie;
-    with it the edges are partitioned by (source, salt) and the rank rows are
-    copied once per salt of their page.
-    """
-    if hubs is None:
-        sender = F.broadcast(state.select(F.col("id").alias("src"), "rank"))
-        flows = wedges.join(sender, "src")
-    else:
-        sender = (
-            state.select(F.col("id").alias("src"), "rank")
-            .join(F.broadcast(hubs.withColumnRenamed("id", "src")), "src", "left")
-            .select(
-                "src",
-                "rank",
-                F.explode(F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1)).alias("salt"),
-            )
-        )
-        flows = wedges.join(sender, ["src", "salt"])
+def _step(state: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
+    """One update of ``(id, salts, rank, prev)``, not yet materialised."""
+    salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    flows = links.join(state.select(F.col("id").alias("src"), "rank", salt), ["src", "salt"])
     # Contributions and the previous ranks meet in one aggregate, so a step
     # shuffles once; pages without in-links keep a zero inflow.
-    shares = flows.select(
-        F.col("dst").alias("id"),
-        (F.col("rank") * F.col("w")).alias("share"),
-        F.lit(None).cast("double").alias("prev"),
-    )
-    previous = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"))
+    shares = flows.select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("share"))
+    previous = state.select("id", F.lit(0.0).alias("share"), "salts", F.col("rank").alias("prev"))
     return (
-        previous.unionByName(shares)
+        previous.unionByName(shares, allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.sum("share").alias("inflow"), F.max("prev").alias("prev"))
-        .select("id", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"), "prev")
-    )
-
-
-def _prepare(edges: DataFrame, broadcast_pages: int, hub_edges: int, num_partitions: int | None):
-    """Pages, their count and the weighted edges, each materialised once."""
-    spark = edges.sparkSession
-    dist = durable(distinct_edges(edges))
-    verts = durable(vertices(dist))
-    n = verts.count()
-    wedges = weighted_edges(dist, already_distinct=True)
-    if n <= broadcast_pages:
-        return verts, n, durable(wedges.select("src", "dst", "w")), None
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted, hubs = _salted_edges(wedges, hub_edges)
-    return verts, n, _bucketed(salted, parts, ["src", "salt"]), durable(hubs)
-
-
-def _bucketed(df: DataFrame, buckets: int, keys: list[str]) -> DataFrame:
-    """Write ``df`` once as a table bucketed by ``keys`` in the checkpoint folder.
-
-    A join on ``keys`` then reads it in place: only the other side is
-    shuffled to match the buckets, at every step of an iteration.
-    """
-    spark = df.sparkSession
-    name = "rankworks_" + uuid.uuid4().hex
-    (
-        df.write.bucketBy(buckets, *keys)
-        .sortBy(*keys)
-        .option("path", scratch_path(spark, name))
-        .saveAsTable(name)
+        .agg(F.max("salts").alias("salts"), F.sum("share").alias("inflow"), F.max("prev").alias("prev"))
+        .select("id", "salts", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"), "prev")
     )
-    return spark.table(name)
 
 
 def pagerank(
@@ -322,10 +256,9 @@ def pagerank(
     start_step: int = 0,
     result: str = "latest",
     relative_tol: float | None = None,
-    broadcast_pages: int = BROADCAST_PAGES,
+    page_error: float | None = None,
     hub_edges: int = HUB_EDGES,
     num_partitions: int | None = None,
-    on_step=None,
     store=None,
 ) -> DataFrame:
     """PageRank of every page: ``(id, rank, iterations, converged)``.
@@ -334,100 +267,67 @@ def pagerank(
     ``relative_tol`` the tolerance is ``relative_tol / N``.  ``start`` is a
     saved ``(id, rank)`` state after step ``start_step``; the run resumes
     from it and counts steps from there.  ``result="previous"`` returns the
-    iterate before the final one.  ``on_step(k, state)`` is called with each
-    checkpointed state ``(id, rank, prev)``.  ``store(k, state)`` replaces
-    the checkpoint: it must write the state durably and return it read back,
-    for example as a table that a stopped run resumes from.
+    iterate before the final one.  With ``page_error`` the run also ends once
+    no later step can change any page by more than ``page_error / N``.
+    ``store(k, state)`` replaces the writing of a step's state: it must write
+    it durably and return it read back, for example as a table that a stopped
+    run resumes from; such states are never removed.
     """
-    store = store or (lambda k, df: durable(df))
     if result not in ("latest", "previous"):
         raise ValueError("result must be 'latest' or 'previous'")
     spark = edges.sparkSession
-    verts, n, wedges, hubs = _prepare(edges, broadcast_pages, hub_edges, num_partitions)
-    if n == 0:
-        return _empty_ranks(spark)
+    scratch = Scratch(spark)
+    pages, links = _prepare(scratch, edges, hub_edges, num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = pages.count()
+    base = (1.0 - damping) / max(n, 1)
+    first = F.lit(1.0 / max(n, 1))
     if relative_tol is not None:
-        tol = relative_tol / n
-    base = (1.0 - damping) / n
+        tol = relative_tol / max(n, 1)
 
+    def settled(state: DataFrame) -> tuple[bool, bool]:
+        """Whether every page changed by strictly less than ``tol``, and whether the run may end."""
+        largest, total = _last_change(state)
+        # All later changes add up to at most total * (d + d^2 + ...).
+        near = page_error is not None and total * damping / (1.0 - damping) <= page_error / n
+        return largest < tol, largest < tol or near
+
+    k, converged = start_step, False
     if start is None:
-        # A constant projection of the materialised page table: no new lineage.
-        state = verts.select("id", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
+        state = pages.select("id", "salts", first.alias("rank"), F.lit(None).cast("double").alias("prev"))
     else:
         prev = F.col("prev") if "prev" in start.columns else F.lit(None).cast("double")
-        state = durable(
-            verts.join(start.select("id", "rank", prev.alias("prev")), "id", "left").select(
-                "id", F.coalesce("rank", F.lit(1.0 / n)).alias("rank"), "prev"
-            )
-        )
-
-    k = start_step
-    # A saved state that carries its previous ranks may already have settled.
-    converged = (
-        start is not None
-        and "prev" in start.columns
-        and tol is not None
-        and k >= min_iter
-        and _settled(state, tol)
-    )
-    while not converged and k < max_iter:
+        saved = pages.join(start.select("id", "rank", prev.alias("prev")), "id", "left")
+        state = scratch.store(saved.select("id", "salts", F.coalesce("rank", first).alias("rank"), "prev"), "ranks")
+        # A saved state that carries its previous ranks may already have settled.
+        converged = n > 0 and tol is not None and k >= min_iter and settled(state)[0]
+    ended = converged or n == 0
+    while not ended and k < max_iter:
         k += 1
-        state = store(k, _step(state, wedges, hubs, base, damping))
-        if on_step is not None:
-            on_step(k, state)
-        if tol is not None and k >= min_iter and _settled(state, tol):
-            converged = True
-    chosen = "prev" if result == "previous" else "rank"
+        step = _step(state, links, base, damping)
+        state = store(k, step) if store else scratch.store(step, "ranks")
+        scratch.free("ranks", keep=0 if store else 1)
+        if tol is not None and k >= min_iter:
+            converged, ended = settled(state)
+    scratch.free("weighted_edges")
+    if k > start_step or start is not None:
+        scratch.free("pages")
     return state.select(
         "id",
-        F.col(chosen).alias("rank"),
+        F.col("prev" if result == "previous" else "rank").alias("rank"),
         F.lit(k).cast("long").alias("iterations"),
         F.lit(converged).alias("converged"),
     )
 
 
-def approx_pagerank(
-    edges: DataFrame,
-    damping: float = DAMPING,
-    rel_error: float = 0.1,
-    big_share: float = 10.0,
-    chunk: int = 4,
-    max_iter: int = MAX_ITER,
-    broadcast_pages: int = BROADCAST_PAGES,
-    hub_edges: int = HUB_EDGES,
-) -> DataFrame:
-    """PageRank with a per-page error target instead of an absolute tolerance.
-
-    A page whose rank is at least ``big_share / N`` may be off by
-    ``rel_error`` of its rank, any other page by ``1 / N``.  Steps run in
-    chunks of ``chunk`` with no action in between; after each chunk the
-    state is checkpointed once and the run stops when every page's last
-    change, extrapolated over the remaining geometric tail
-    (``change * d / (1 - d)``), uses at most half of its allowance.
-    Returns ``(id, rank_approx)``.
+def approx_pagerank(edges: DataFrame, damping: float = DAMPING, page_error: float = 1.0) -> DataFrame:
+    """PageRank that is off by at most ``page_error / N`` on any page: ``(id, rank_approx)``.
+
+    The error is that against ``pagerank`` with the same damping.  A step
+    passes on at most the share ``damping`` of all change, so the sum of the
+    last changes bounds what later steps can still do to a page.  The run ends
+    once this bound is small enough, and at the latest where ``pagerank`` does.
     """
-    spark = edges.sparkSession
-    verts, n, wedges, hubs = _prepare(edges, broadcast_pages, hub_edges, None)
-    if n == 0:
-        return spark.createDataFrame([], "id string, rank_approx double")
-    base = (1.0 - damping) / n
-    state = durable(verts.select("id", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev")))
-    tail = damping / (1.0 - damping)
-    allowed = F.when(F.col("rank") >= F.lit(big_share / n), F.lit(rel_error) * F.col("rank")).otherwise(
-        F.lit(1.0 / n)
-    )
-    k = 0
-    while k < max_iter:
-        for _ in range(min(chunk, max_iter - k)):
-            state = _step(state, wedges, hubs, base, damping)
-            k += 1
-        state = durable(state)
-        unsettled = state.filter(
-            ~F.coalesce(F.abs(F.col("rank") - F.col("prev")) * F.lit(tail) <= allowed / 2, F.lit(False))
-        )
-        if k >= MIN_ITER and unsettled.limit(1).count() == 0:
-            break
-    return state.select("id", F.col("rank").alias("rank_approx"))
+    return pagerank(edges, damping, page_error=page_error).select("id", F.col("rank").alias("rank_approx"))
 
 
 def rank_equal_key(rank: str | Column = "rank") -> Column:
@@ -450,16 +350,15 @@ def rank_pages(ranks: DataFrame, limit: int | None = None) -> DataFrame:
 
 def graph_summary(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """One-row profile of a link graph and its PageRank run."""
-    dist = distinct_edges(edges)
-    verts = vertices(edges)
-    structure = edges.agg(F.count(F.lit(1)).alias("edge_rows")).crossJoin(
-        dist.agg(
-            F.count(F.lit(1)).alias("n_distinct_edges"),
-            F.count_if(F.col("src") == F.col("dst")).alias("n_self_links"),
-        )
-    ).crossJoin(verts.agg(F.count(F.lit(1)).alias("n_pages")))
-    n_no_out = dangling_pages(edges).agg(F.count(F.lit(1)).alias("n_no_out"))
-    n_no_in = orphan_pages(edges).agg(F.count(F.lit(1)).alias("n_no_in"))
+    links = distinct_edges(edges).agg(
+        F.count(F.lit(1)).alias("n_distinct_edges"), F.count_if(F.col("src") == F.col("dst")).alias("n_self_links")
+    )
+    end = lambda page, leaves: F.struct(F.col(page).alias("id"), F.lit(leaves).alias("leaves"))
+    ends = edges.select(F.inline(F.array(end("src", True), end("dst", False))))
+    pages = ends.groupBy("id").agg(F.bool_or("leaves").alias("has_out"), F.bool_or(~F.col("leaves")).alias("has_in"))
+    structure = pages.agg(
+        F.count(F.lit(1)).alias("n_pages"), F.count_if(~F.col("has_out")).alias("n_no_out"), F.count_if(~F.col("has_in")).alias("n_no_in")
+    )
     run = ranks.agg(
         F.max("iterations").alias("steps"), F.sum("rank").alias("rank_sum")
     )
@@ -467,8 +366,9 @@ def graph_summary(edges: DataFrame, ranks: DataFrame) -> DataFrame:
         F.col("id").alias("top_page"), F.col("rank").alias("top_rank")
     )
     return (
-        structure.crossJoin(n_no_out)
-        .crossJoin(n_no_in)
+        edges.agg(F.count(F.lit(1)).alias("edge_rows"))
+        .crossJoin(links)
+        .crossJoin(structure)
         .crossJoin(run)
         .join(top, how="left")
         .select(

@@ -32,7 +32,7 @@ def read_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
     ``path`` is the file's path relative to ``folder``, with a leading '/'.
     """
     lines = read_numbered_lines(spark, folder, relative=True)
-    return corpus_from_lines(lines.withColumnRenamed("line", "text"))
+    return lines.select(base_name("path").alias("doc"), "path", "line_no", F.col("line").alias("text"))
 
 
 def document_ids(corpus: DataFrame) -> DataFrame:

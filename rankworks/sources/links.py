@@ -33,20 +33,23 @@ def parse_link_line(line: str | Column = "line", sep: str = "\t") -> tuple[Colum
     return F.when(has_sep, src), F.when(has_sep, dst), reason
 
 
-def classify_link_lines(lines: DataFrame, sep: str = "\t", keep: tuple[str, ...] = ()) -> DataFrame:
+def classify_link_lines(lines: DataFrame, sep: str = "\t", keep: tuple[str, ...] = (), loaded_once: bool = False) -> DataFrame:
     """Every distinct line with its parse: ``(path, line_no, line, *keep, src, dst, reason)``.
 
-    Repeated loads of a line (equal path, line number and text) count once.
+    Repeated loads of a line (equal path, line number and text) count once;
+    with ``loaded_once`` there are none, and no line is shuffled to find them.
     """
     src, dst, reason = parse_link_line("line", sep)
-    distinct = lines.select("path", "line_no", "line", *keep).dropDuplicates(["path", "line_no", "line"])
+    distinct = lines.select("path", "line_no", "line", *keep)
+    if not loaded_once:
+        distinct = distinct.dropDuplicates(["path", "line_no", "line"])
     return distinct.select(
         "path", "line_no", "line", *keep, src.alias("src"), dst.alias("dst"), reason.alias("reason")
     )
 
 
 def edges_from_lines(
-    lines: DataFrame, sep: str = "\t", strict: bool = False, comment: str | None = None
+    lines: DataFrame, sep: str = "\t", strict: bool = False, comment: str | None = None, loaded_once: bool = False
 ) -> DataFrame:
     """Usable links of ``(path, line_no, line)`` rows: ``(path, line_no, src, dst)``.
 
@@ -57,7 +60,7 @@ def edges_from_lines(
     """
     if comment is not None:
         lines = lines.filter(~F.col("line").startswith(comment))
-    parsed = classify_link_lines(lines, sep)
+    parsed = classify_link_lines(lines, sep, loaded_once=loaded_once)
     if strict:
         parsed = parsed.withColumn(
             "reason",
@@ -79,4 +82,4 @@ def read_edge_files(
     spark: SparkSession, folder: str, sep: str = "\t", strict: bool = False, comment: str | None = None
 ) -> DataFrame:
     """Edges of every link file under ``folder``: ``(path, line_no, src, dst)``."""
-    return edges_from_lines(read_numbered_lines(spark, folder), sep, strict, comment)
+    return edges_from_lines(read_numbered_lines(spark, folder), sep, strict, comment, loaded_once=True)

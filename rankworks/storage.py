@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rankworks.session import scratch_path
 
@@ -17,3 +20,48 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def exists(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path pattern, on any storage that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+class Scratch:
+    """Intermediate tables of one job, which removes those that it no longer needs.
+
+    Only tables that this object has written itself are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: dict[str, list[str]] = defaultdict(list)
+        self._tables: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet below the checkpoint folder and read it back."""
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        self._paths[name].append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def bucketed(self, df: DataFrame, name: str, buckets: int, keys: Sequence[str]) -> DataFrame:
+        """Write ``df`` as a table bucketed by ``keys``, which a join on them reads in place."""
+        path = scratch_path(self.spark, name)
+        table = "rankworks_" + path.rpartition("/")[2].replace("-", "_")
+        df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(table)
+        self._paths[name].append(path)
+        self._tables[path] = table
+        return self.spark.table(table)
+
+    def free(self, name: str, keep: int = 0) -> None:
+        """Remove the tables stored under ``name``, except the last ``keep``."""
+        paths = self._paths[name]
+        while len(paths) > keep:
+            path = paths.pop(0)
+            if path in self._tables:
+                self.spark.sql(f"DROP TABLE {self._tables.pop(path)}")
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,9 +1,11 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from rankworks.operators import graph as G
+from rankworks.session import checkpoint_dir
 
 F4 = [("2", "3"), ("2", "4"), ("2", "3"), ("3", "4"), ("4", "2"), ("4", "6"), ("5", "4"), ("5", "5")]
 STEP_17 = {"2": 0.094735501, "3": 0.070287186, "4": 0.152235811, "5": 0.052173984, "6": 0.094735501}
@@ -65,22 +67,33 @@ def test_tolerance_is_strict(spark):
     assert (row.n_vertices, row.n_converged, row.converged) == (3, 1, False)
 
 
-def test_partitioned_and_salted_plan_gives_the_same_ranks(spark):
-    # Force the large-graph path: no broadcast, every source split by salt.
+def test_links_of_a_page_dealt_over_buckets_give_the_same_ranks(spark):
     plain = ranks_of(G.pagerank(edges(spark, F4)))
-    salted = ranks_of(G.pagerank(edges(spark, F4), broadcast_pages=0, hub_edges=1, num_partitions=3))
-    assert plain == salted
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert plain == ranks_of(G.pagerank(edges(spark, F4), hub_edges=1, num_partitions=3))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_resume_from_a_saved_step(spark):
     e = edges(spark, F4)
-    states = {}
-    G.pagerank(e, tol=None, max_iter=5, on_step=lambda k, s: states.__setitem__(k, s))
-    resumed = G.pagerank(e, start=states[5].select("id", "rank"), start_step=5).collect()
+    fifth = G.pagerank(e, tol=None, max_iter=5)
+    resumed = G.pagerank(e, start=fifth.select("id", "rank"), start_step=5).collect()
     assert {r.id: round(r.rank, 9) for r in resumed} == STEP_17
     assert {r.iterations for r in resumed} == {17}
 
 
+def test_only_the_result_of_a_run_stays_in_the_checkpoint_folder(spark):
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    out = G.pagerank(edges(spark, F4))
+    left = set(os.listdir(folder)) - before
+    assert len(left) == 1 and next(iter(left)).startswith("ranks-")
+    assert out.count() == 5
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("rankworks_")]
+
+
 def test_structure_operators(spark):
     e = edges(spark, F4)
     assert G.vertex_count(e).first().n_vertices == 5
@@ -159,6 +172,16 @@ def test_approx_pagerank_within_its_stated_error(spark, data_root):
             assert abs(approx[page] - r) <= allowed
 
 
+def test_approx_pagerank_where_ranks_settle_at_once(spark):
+    # With so many pages every rank changes by less than the tolerance from the start.
+    n = 60_000
+    tree = spark.range(2, n + 1).select(F.col("id").alias("src"), F.floor(F.col("id") / 2).alias("dst"))
+    exact = G.pagerank(tree)
+    assert exact.first().iterations == 2
+    both = exact.join(G.approx_pagerank(tree), "id").agg(F.max(F.abs(F.col("rank") - F.col("rank_approx"))), F.count("*")).first()
+    assert both[1] == n and both[0] <= 1 / n
+
+
 def test_pagerank_laws_on_the_link_table(spark, data_root):
     from rankworks.plans.link_jobs import link_edges
 

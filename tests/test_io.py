@@ -143,6 +143,38 @@ def test_pagerank_job_resumes(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "s3"))
 
 
+def test_pagerank_job_on_changed_links_starts_anew(spark, scratch):
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    write_file(os.path.join(source, "links.tsv"), ["a\tb", "b\tc", "c\ta"])
+    jobs.pagerank_job(spark, source, os.path.join(scratch, "out"), state)
+    write_file(os.path.join(source, "links.tsv"), ["a\tb", "b\tc", "c\tb", "d\tb"])
+    again = jobs.pagerank_job(spark, source, os.path.join(scratch, "out"), state, overwrite=True)
+    fresh = jobs.pagerank_job(spark, source, os.path.join(scratch, "fresh"), os.path.join(scratch, "other"))
+    assert sorted(again.collect()) == sorted(fresh.collect())
+
+
+def test_a_step_that_was_not_finished_is_ignored(spark, scratch):
+    store = jobs.state_store(spark, scratch)
+    for k in (1, 2):
+        store(k, spark.createDataFrame([("a", k / 4, 0.1)], "id string, rank double, prev double"))
+    assert jobs.saved_state(spark, scratch)[0] == 2
+    # As a writer leaves it that was lost before its last step.
+    os.rename(os.path.join(scratch, "step=2", "_SUCCESS"), os.path.join(scratch, "moved"))
+    step, ranks = jobs.saved_state(spark, scratch)
+    assert step == 1 and ranks.first()["rank"] == 0.25
+
+
+def test_unusual_ids_survive_the_text_formats(spark, scratch):
+    # Made-up page ids that hold a line separator.
+    e = spark.createDataFrame([("a\u2028b", "c")], "src string, dst string")
+    kv.write_rank_state(G.initial_ranks(e), e, os.path.join(scratch, "state"))
+    assert {r.id for r in kv.read_rank_state(spark, os.path.join(scratch, "state")).collect()} == {"a\u2028b", "c"}
+    jobs._write_ranking(G.initial_ranks(e), os.path.join(scratch, "ranking"), False)
+    assert {r.id for r in jobs.read_page_ranking(spark, os.path.join(scratch, "ranking")).collect()} == {"a\u2028b", "c"}
+    with pytest.raises(ValueError):
+        kv.write_key_value(spark.createDataFrame([(None, "d", 1)], "term string, doc string, n long"), os.path.join(scratch, "x"), ["term", "doc"], ["n"])
+
+
 def test_term_counts_round_trip_through_stage_files(spark, scratch):
     d = spark.createDataFrame([("d1", "a b a"), ("d2", "000 b")], "doc string, text string")
     counts = T.term_counts(T.tokenize(d))

@@ -1,9 +1,18 @@
 """Physical plans: built-in expressions only, one tokenizing pass, pruned scans."""
 
+import os
+
+from pyspark.sql import functions as F
+
 from rankworks.operators import graph as G
+from rankworks.operators import text as T
 from rankworks.plans import corpus_jobs as C
 from rankworks.plans import link_jobs as L
 from rankworks.plans import record_jobs as R
+from rankworks.sources.corpus import read_corpus_files
+from rankworks.sources.lines import read_numbered_lines
+from rankworks.sources.links import read_edge_files
+from rankworks.storage import Scratch, stored
 
 
 def plan(df):
@@ -37,18 +46,50 @@ def test_top_terms_limit_each_task_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_large_graph_edges_are_read_bucketed(spark, data_root):
+def test_link_edges_are_read_in_their_buckets(spark, data_root):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        edges = L.link_edges(spark, small(data_root))
-        verts, n, wedges, hubs = G._prepare(edges, 0, 10, 4)
-        state = verts.selectExpr("id", f"{1.0 / n} AS rank", "CAST(NULL AS DOUBLE) AS prev")
-        text = plan(G._step(state, wedges, hubs, 0.15 / n, 0.85))
-        assert "Bucketed: true" in text
+        pages, links = G._prepare(Scratch(spark), L.link_edges(spark, small(data_root)), 10, 4)
+        state = pages.selectExpr("id", "salts", "0.5D AS rank", "CAST(NULL AS DOUBLE) AS prev")
+        assert "Bucketed: true" in plan(G._step(state, links, 0.15, 0.85))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_lines_of_files_are_not_shuffled(spark, scratch):
+    with open(os.path.join(scratch, "a.txt"), "w") as file:
+        file.write("a\tb\nc\td\n")
+    for df in (read_numbered_lines(spark, scratch), read_corpus_files(spark, scratch), read_edge_files(spark, scratch)):
+        exchanges = [line for line in plan(df).splitlines() if "Exchange" in line]
+        assert exchanges and all("BroadcastExchange" in line for line in exchanges)
+        assert df.count() == 2
+
+
+def test_a_term_in_half_the_rows_is_split(spark):
+    # Made-up counts: one term that half of the rows hold.
+    rows = spark.range(200_000).select(
+        F.when(F.col("id") % 2 == 0, "the").otherwise(F.concat(F.lit("t"), "id")).alias("term"),
+        F.concat(F.lit("a document with a long name "), F.sha2(F.col("id").cast("string"), 512)).alias("doc"),
+        F.lit(1).cast("long").alias("n"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        scored = T.tfidf_from_counts(stored(rows, "counts"), 200_000)
+        scored.collect()
+        assert "skew=true" in plan(scored)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def test_spread_only_touches_scans_with_too_few_partitions(spark):
     from rankworks.session import spread
 
