@@ -17,7 +17,6 @@ from rankworks.plans.tables import table
 from rankworks.session import scratch_path
 from rankworks.sources.records import TREE_COLUMNS, delimited_fields, fixed_width_fields
 from rankworks.streaming import jobs as S
-from rankworks.streaming.tables import SnapshotTable
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,8 @@ def station_catalogue_current(spark: SparkSession, data_dir: str) -> DataFrame:
     S.stream_station_catalogue(
         spark, (data_dir, "station_lines.parquet"), os.path.join(root, "table"), os.path.join(root, "checkpoint")
     )
-    return SnapshotTable(spark, os.path.join(root, "table"), S.CATALOGUE_TABLE).latest().drop("line_no")
+    current = S.catalogue_table(spark, os.path.join(root, "table")).latest()
+    return current.select("site_id", "name", "country", "height_m", "loaded_at", "path", "n_listings")
 
 
 def stations_per_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,14 @@ def _parts(line: Column, sep: str) -> tuple[Column, Column, Column]:
     at = F.instr(line, sep)
     src = F.substring(line, F.lit(1), at - 1)
     dst = F.substring(line, at + len(sep), F.lit(2147483647))
-    return at > 0, src, dst
+    return F.coalesce(at > 0, F.lit(False)), src, dst
 
 
 def parse_link_line(line: str | Column = "line", sep: str = "\t") -> tuple[Column, Column, Column]:
     """``(src, dst, reason)`` of a link line, with one trailing CR removed.
 
-    ``reason`` is null for a usable link, else ``no_tab``, ``empty_source``
-    or ``empty_target``.
+    ``reason`` is null for a usable link, else ``no_tab`` (also for a null
+    line), ``empty_source`` or ``empty_target``.
     """
     clean = strip_trailing_cr(line)
     has_sep, src, dst = _parts(clean, sep)

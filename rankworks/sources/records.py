@@ -25,13 +25,12 @@ TREE_COLUMNS = [("tree_id", 0), ("year", 6), ("height", 7)]
 def clean_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Distinct ``(path, line_no, line)`` rows with one trailing CR removed.
 
-    ``keep`` names per-file columns (such as a load time) carried along.
+    ``keep`` names columns (such as a load time) carried along; a line that
+    was loaded more than once has their smallest values.
     """
-    return (
-        lines.select("path", "line_no", "line", *keep)
-        .dropDuplicates(["path", "line_no", "line"])
-        .select("path", "line_no", strip_trailing_cr("line").alias("line"), *keep)
-    )
+    key = ["path", "line_no", "line"]
+    distinct = lines.groupBy(key).agg(*(F.min(c).alias(c) for c in keep)) if keep else lines.select(key).distinct()
+    return distinct.select("path", "line_no", strip_trailing_cr("line").alias("line"), *keep)
 
 
 def skip_preamble(lines: DataFrame, n: int = 22, keep: Sequence[str] = ()) -> DataFrame:

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or []]
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has written itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class Scratch:
     """Intermediate tables of one job, which removes those that it no longer needs.
 
@@ -63,5 +69,4 @@ class Scratch:
             path = paths.pop(0)
             if path in self._tables:
                 self.spark.sql(f"DROP TABLE {self._tables.pop(path)}")
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            delete(self.spark, path)

@@ -1,10 +1,11 @@
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from rankworks.operators import text as T
-from rankworks.operators.similarity import similar_documents
+from rankworks.operators.similarity import _score_blocks, similar_documents
 from rankworks.operators.sketches import frequent_items
 
 
@@ -183,6 +184,15 @@ def test_similar_documents_match_brute_force(spark, block_docs, dense_terms, min
     assert lists == brute_force_similar(s.collect(), 2)
 
 
+def test_a_block_pair_returns_only_the_best_partners():
+    names = [f"d{i:02d}" for i in range(20)]
+    rows = [(0, 1, int(i >= 10), name, term, 0.5) for i, name in enumerate(names) for term in ("x", "y", "z", name)]
+    found = _score_blocks(3, 2, 4)(pd.DataFrame(rows, columns=["a", "b", "side", "doc", "term", "w"]))
+    assert found.groupby("doc").size().to_dict() == dict.fromkeys(names, 3)
+    assert set(found[found["doc"] == "d00"]["other_doc"]) == {"d10", "d11", "d12"}
+    assert set(found["similarity"]) == {0.75}
+
+
 def test_frequent_items_bounds(spark):
     # Made-up token stream: a few heavy terms over a long tail.
     rows = [("heavy",)] * 500 + [("mid",)] * 60 + [(f"t{i}",) for i in range(4000)] + [("edge",)] * 3
