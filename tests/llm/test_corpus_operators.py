@@ -115,6 +115,20 @@ def test_text_measures_and_verdicts(docs, empty):
     assert quality.judge(quality.measure_texts(empty, file)).count() == 0
 
 
+def test_noise_does_not_become_the_norm(spark):
+    # Measures are made up: ordinary texts, one noisy text copied often, a large source of noise, and a language with two texts.
+    rng = random.Random(5)
+    good = [("en", f"s{i % 8}", i, rng.gauss(4, 0.05)) for i in range(400)]
+    copied = [("en", f"s{i % 8}", 1000, 2.0) for i in range(300)]
+    noisy = [("en", "noise", 2000 + i, rng.gauss(2, 0.05)) for i in range(400)]
+    rare = [("xx", "s1", 3000, 4.0), ("xx", "s2", 3001, 2.0)]
+    rows = [(i, *row, 100, 0, 0.0, 0.8, "LATIN") for i, row in enumerate(good + copied + noisy + rare)]
+    columns = "doc_id int, lang string, source string, text_key long, chars_per_token double, n_words int, n_repeat_words int, fallback_share double, token_entropy double, script string"
+    measured = spark.createDataFrame(rows, columns).selectExpr("*", "xxhash64(source) AS source_key")
+    judged = quality.judge(measured).collect()
+    assert len(judged) == len(rows) and all(r.kept == (r.chars_per_token > 3) for r in judged)
+
+
 def test_license_notices(spark, empty):
     texts = ["CC-BY; all rights reserved", "GNU General Public License version 3", "general license public", None, "Licensed under the Apache License, Version 2.0"]
     rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
