@@ -31,6 +31,9 @@ SHORTEST_STEM, LONGEST_STEM = 4, 8
 SHORTEST_FUZZY = 5
 """Terms with fewer letters have too many ordinary words one letter away."""
 
+SHORTEST_FUZZY_STEM = 6
+"""Stems need more letters than whole words, as any ending may follow them."""
+
 CONTEXT = 60
 """Characters on each side of a hit in which quotation marks are sought."""
 
@@ -58,21 +61,21 @@ class Automaton:
                     self.children.append({})
                 at = self.children[at][letter]
             self.entry[at] = term
-        self.fuzzy = self._fuzzy(lexicon)
+        self.loose = {t for t in lexicon if len(t) > (SHORTEST_FUZZY if t.endswith(END) else SHORTEST_FUZZY_STEM - 1)}
+        self.fuzzy = self._fuzzy()
         self.states = [frozenset({(0, 0)})]
         self.number = {self.states[0]: 0}
         self.steps: dict[tuple[int, str], int] = {}
 
-    def _fuzzy(self, lexicon: dict[str, float]) -> set[int]:
-        """Places on the way to whole words that are long enough for misspellings."""
+    def _fuzzy(self) -> set[int]:
+        """Places on the way to words and stems that are long enough for misspellings."""
         on_way = set()
-        for term in lexicon:
-            if term.endswith(END) and len(term) > SHORTEST_FUZZY:
-                at = 0
+        for term in self.loose:
+            at = 0
+            on_way.add(at)
+            for letter in term:
+                at = self.children[at][letter]
                 on_way.add(at)
-                for letter in term:
-                    at = self.children[at][letter]
-                    on_way.add(at)
         return on_way
 
     def _step(self, state: int, letter: str) -> int:
@@ -105,7 +108,7 @@ class Automaton:
             if not self.states[state]:
                 break
             for at, edits in self.states[state]:
-                if at in self.entry and (edits == 0 or self.entry[at].endswith(END)) and (letter == END or not self.entry[at].endswith(END)):
+                if at in self.entry and (edits == 0 or self.entry[at] in self.loose) and (letter == END or not self.entry[at].endswith(END)):
                     found = (edits, -len(self.entry[at]), self.entry[at])
                     best = min(best, found) if best else found
         return (best[2], best[0]) if best else None
@@ -214,7 +217,9 @@ def learn_lexicon(sample: DataFrame, ratio: float = 15.0) -> dict[str, float]:
     """Entries that toxic texts use at least ``ratio`` times as often as others, with log ratios as weights.
 
     A start of words stands for all words that begin with it, unless nearly
-    all its uses are one word; then that word is the entry.
+    all its uses are one word; then that word is the entry.  The start is as
+    long as its words allow, and the frequent ones of these are entries too,
+    so that misspellings are found in short and inflected terms alike.
     """
     counts = sample.mapInArrow(_usage, "entry string, clean long, toxic long, texts long").groupBy("entry").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "texts")))
     total = counts.filter("entry = ''").first()
@@ -228,8 +233,13 @@ def learn_lexicon(sample: DataFrame, ratio: float = 15.0) -> dict[str, float]:
     rows = {r["entry"]: r for r in kept.orderBy(F.desc("texts"), "entry").limit(LEXICON_ENTRIES * 8).collect()}
     lexicon: dict[str, float] = {}
     whole = {e: r for e, r in rows.items() if e.endswith(END)}
+    # Starts that a longer one replaces without losing a use.
+    replaced = {e[:-1] for e, r in rows.items() if e not in whole and e[:-1] in rows and r["toxic"] == rows[e[:-1]]["toxic"]}
     for entry in sorted(rows, key=lambda e: (len(e.rstrip(END)), e)):
-        if any(entry[:size] in lexicon for size in range(SHORTEST_STEM, len(entry))):
+        stem = next((entry[:size] for size in range(SHORTEST_STEM, len(entry)) if entry[:size] in lexicon), None)
+        if stem or entry in replaced:
+            if stem and entry in whole:
+                lexicon[entry] = lexicon[stem]
             continue
         if entry in whole or not any(w.startswith(entry) and r["toxic"] >= 0.9 * rows[entry]["toxic"] for w, r in whole.items()):
             lexicon[entry] = math.log(rows[entry]["rate"])

@@ -168,6 +168,16 @@ def test_lexicon_catches_one_typing_error():
     assert [find(w) is not None for w in ("idiot", "1diot", "idit", "idiiot", "ideots", "scum", "scam", "loweix", "lowex")] == [True, True, True, True, False, True, False, True, False]
 
 
+def test_inflected_terms_are_found_misspelled(spark):
+    # Abusive texts are made up from a few words.
+    forms = ["idiot", "idiots", "idiotic"]
+    rows = [(words(i, 60) + (f" {forms[i // 2 % 3]}" if i % 2 else ""), i % 2) for i in range(400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, y int"))
+    find = toxicity.Automaton(lexicon).find
+    assert all(find(w) for w in ("idiot", "idiots", "idiotically", "idjot", "idots", "idiiotic")) and not find("idea")
+    assert toxicity.Automaton({"pathet": 1.0}).find("pahtetic") is None and toxicity.Automaton({"pathet": 1.0}).find("pathhetically")
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Abusive texts are made up from a few words.
     rows = [(i, words(i + 100, 60) + (" you pathetic moron" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(600)]
