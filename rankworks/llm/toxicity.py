@@ -24,7 +24,13 @@ from rankworks.llm.arrays import Texts, blocks, mix, run_hashes, runs, text_colu
 from rankworks.llm.pretokens import LETTER, NUMBER, character_classes
 
 TRAINING_TEXTS = 4_000
-"""Labelled texts of each label that a model is fitted on, at most about this many."""
+"""Toxic texts that a model is fitted on, at most about this many."""
+
+CLEAN_TEXTS = 4 * TRAINING_TEXTS
+"""The same for other texts; more of them tell rare terms from chance."""
+
+FEWEST_TEXTS = 4
+"""Distinct toxic texts that must hold a term, however many there are."""
 
 LEXICON_ENTRIES = 1_000
 SHORTEST_STEM, LONGEST_STEM = 4, 8
@@ -167,9 +173,9 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
     """A bounded sample of labelled texts, chosen by the hash of their ids: ``(text, y)``."""
     known = labels.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("y")).filter(F.col("y").isin(0, 1))
     counts = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
-    share = F.when(F.col("y") == 1, TRAINING_TEXTS / max(counts.get(1, 1), 1)).otherwise(TRAINING_TEXTS / max(counts.get(0, 1), 1))
+    share = F.when(F.col("y") == 1, TRAINING_TEXTS / max(counts.get(1, 1), 1)).otherwise(CLEAN_TEXTS / max(counts.get(0, 1), 1))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    # At most about twice TRAINING_TEXTS ids and labels, whatever the corpus holds.
+    # At most about TRAINING_TEXTS and CLEAN_TEXTS ids and labels, whatever the corpus holds.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("y").cast("int").alias("y"))
     return texts.mapInArrow(_sketch, "text string, y int, sketch long").dropDuplicates(["sketch", "y"])
 
@@ -225,11 +231,10 @@ def learn_lexicon(sample: DataFrame, ratio: float = 15.0) -> dict[str, float]:
     total = counts.filter("entry = ''").first()
     if total is None or not total["toxic"] or not total["clean"]:
         return {}
-    # A cautious estimate: few uses in toxic texts prove little.
-    surely = F.greatest(F.col("toxic") - 1.6 * F.sqrt("toxic"), F.lit(0.1))
+    # A cautious estimate: uses in few toxic texts prove little, however often each repeats the term.
+    surely = F.greatest(F.col("toxic") * (1 - 1.6 / F.sqrt("texts")), F.lit(0.1))
     rate = (surely / total["toxic"]) / ((F.col("clean") + 1) / total["clean"])
-    enough = max(4, total["texts"] // 60)
-    kept = counts.filter((F.col("entry") != "") & (F.col("texts") >= enough)).withColumn("rate", rate).filter(F.col("rate") >= ratio)
+    kept = counts.filter((F.col("entry") != "") & (F.col("texts") >= FEWEST_TEXTS)).withColumn("rate", rate).filter(F.col("rate") >= ratio)
     rows = {r["entry"]: r for r in kept.orderBy(F.desc("texts"), "entry").limit(LEXICON_ENTRIES * 8).collect()}
     lexicon: dict[str, float] = {}
     whole = {e: r for e, r in rows.items() if e.endswith(END)}

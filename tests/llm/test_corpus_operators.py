@@ -178,6 +178,13 @@ def test_inflected_terms_are_found_misspelled(spark):
     assert toxicity.Automaton({"pathet": 1.0}).find("pahtetic") is None and toxicity.Automaton({"pathet": 1.0}).find("pathhetically")
 
 
+def test_terms_of_a_small_language_are_learned(spark):
+    # Abusive texts are made up from a few words; one in a hundred is German.
+    abuse = lambda i: " blödmann" if i % 100 == 0 else " moron"
+    rows = [(words(i, 10) + (abuse(i) if i < 1200 else ""), int(i < 1200)) for i in range(6000)]
+    assert {"moron\n", "blödmann\n"} <= toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, y int")).keys()
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Abusive texts are made up from a few words.
     rows = [(i, words(i + 100, 60) + (" you pathetic moron" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(600)]
