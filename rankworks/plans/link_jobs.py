@@ -80,8 +80,14 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _two_step_state(edges: DataFrame) -> DataFrame:
+    """Every page's rank after step 2, with its rank after step 1 as ``prev``."""
     states = {}
-    G.pagerank(edges, tol=None, max_iter=2, on_step=lambda k, s: states.__setitem__(k, s))
+
+    def keep(step: int, state: DataFrame) -> DataFrame:
+        states[step] = stored(state, "rank-steps")
+        return states[step]
+
+    G.pagerank(edges, tol=None, max_iter=2, store=keep)
     return states[2]
 
 
