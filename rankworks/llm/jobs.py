@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankworks.llm import bpe, packing, quality, toxicity
+from rankworks.llm.centroids import cluster_vectors
 from rankworks.llm.licenses import scan_licenses
 from rankworks.llm.near_duplicates import near_duplicates
+from rankworks.llm.periodic_runs import collapse_runs, longest_run
 from rankworks.llm.repeats import remove_repeats
 from rankworks.llm.credentials import BASIC_KINDS, scan_secrets
 from rankworks.storage import stored
 from rankworks.llm.token_counts import token_counts
+from rankworks.llm.vector_duplicates import near_duplicate_vectors
 from rankworks.llm.vector_search import nearest
 from rankworks.plans.tables import table
 
@@ -151,3 +154,35 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class and number of links of every document."""
     return near_duplicates(documents(spark, folder))
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every text, with digests of all runs and of what is left without them."""
+    found = collapse_runs(docs).withColumn("longest", longest_run())
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    length, period = F.col("longest.length"), F.col("longest.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding among 16, with how far its members lie from the centroid."""
+    found = cluster_vectors(table(spark, folder, "embeddings"), dimensions=64, k=16, rounds=3)
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = inertia.crossJoin(inertia.agg(F.sum("cluster_inertia").alias("inertia")))
+    return found.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256")
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings that nearly agree, and the one that stays of each group."""
+    return near_duplicate_vectors(table(bounded_batches(spark), folder, "embeddings"))
