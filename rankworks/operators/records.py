@@ -16,13 +16,15 @@ from rankworks.sources.records import (
 
 STATION_PREAMBLE = 22
 STATION_RECORD_WIDTH = 82
+# The inventory's field that holds "latitude,longitude".
+TREE_POSITION = 11
 # The catalogue writes a missing altitude as -999.9.
 MISSING_ALTITUDE = -999.9
 
 # A plain decimal number, optionally signed.
-DECIMAL_POINT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_POINT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same, with '.' or ',' as decimal mark.
-DECIMAL_POINT_OR_COMMA = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
+DECIMAL_POINT_OR_COMMA = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)\z"
 
 
 def parse_decimal(text: Column, comma: bool = False) -> Column:
@@ -59,7 +61,7 @@ def station_report(lines: DataFrame, skip: int = STATION_PREAMBLE) -> DataFrame:
 
 def _station_reason() -> Column:
     return F.when(F.char_length("line") < STATION_RECORD_WIDTH, F.lit("short")).when(
-        ~F.substring("line", 1, 6).rlike("^[A-Z0-9]{6}$"), F.lit("bad_site_id")
+        ~F.substring("line", 1, 6).rlike(r"^[A-Z0-9]{6}\z"), F.lit("bad_site_id")
     )
 
 
@@ -147,6 +149,26 @@ def merge_listings(listings: DataFrame) -> DataFrame:
     )
 
 
+def degrees(latitude: Column, longitude: Column) -> tuple[Column, Column]:
+    """A position as two doubles, both null unless it is a pair of plain numbers within the globe's range."""
+    plain = latitude.rlike(DECIMAL_POINT) & longitude.rlike(DECIMAL_POINT)
+    lat, lon = latitude.try_cast("double"), longitude.try_cast("double")
+    valid = plain & lat.between(-90, 90) & lon.between(-180, 180)
+    return F.when(valid, lat).alias("latitude"), F.when(valid, lon).alias("longitude")
+
+
+def station_positions(lines: DataFrame, skip: int = STATION_PREAMBLE) -> DataFrame:
+    """Position and altitude of every current site that has a position: ``(site_id, latitude, longitude, height_m)``.
+
+    The record of a site is the one that ``station_catalogue_current`` keeps.
+    """
+    listed = station_heights(lines.withColumn("record", F.col("line")), skip, keep=("loaded_at", "record"))
+    last = F.max_by(F.struct("height_m", "record"), F.struct("loaded_at", "path", "line_no"))
+    current = listed.groupBy("site_id").agg(last.alias("c"))
+    position = degrees(F.trim(cut("c.record", 54, 62)), F.trim(cut("c.record", 63, 72)))
+    return current.select("site_id", *position, "c.height_m").filter(F.col("latitude").isNotNull())
+
+
 def stations_per_country(current: DataFrame) -> DataFrame:
     """Current stations per territory code (blank codes as one null group)."""
     return current.groupBy("country").agg(
@@ -179,7 +201,7 @@ def tree_report(lines: DataFrame, skip: int = STATION_PREAMBLE) -> DataFrame:
 def _tree_reason(parts: Column) -> Column:
     first = field(parts, 0)
     return F.when(F.size(parts) < 8, F.lit("too_few_fields")).when(
-        ~first.rlike("^[0-9]+$"), F.lit("bad_tree_id")
+        ~first.rlike(r"^[0-9]+\z"), F.lit("bad_tree_id")
     )
 
 
@@ -206,13 +228,22 @@ def tree_line_quarantine(lines: DataFrame, header: int = 1) -> DataFrame:
     )
 
 
+def tree_positions(lines: DataFrame, header: int = 1) -> DataFrame:
+    """Usable tree records with a position: ``(path, line_no, tree_id, latitude, longitude)``."""
+    recs = skip_preamble(lines, header).withColumn("parts", split_fields("line", ";"))
+    at = F.split(field("parts", TREE_POSITION), ",", -1)
+    valid = recs.filter(_tree_reason(F.col("parts")).isNull() & (F.size(at) == 2))
+    placed = valid.select("path", "line_no", field("parts", 0).alias("tree_id"), *degrees(field(at, 0), field(at, 1)))
+    return placed.filter(F.col("latitude").isNotNull())
+
+
 def tree_height_by_year(lines: DataFrame, header: int = 1) -> DataFrame:
     """Tree count and height statistics per planting year."""
     recs = skip_preamble(lines, header).select(split_fields("line", ";").alias("parts"))
     valid = recs.filter(_tree_reason(F.col("parts")).isNull())
     year = F.trim(field("parts", 6))
     typed = valid.select(
-        F.when(year.rlike("^[0-9]{4}$"), year.cast("int")).alias("year"),
+        F.when(year.rlike(r"^[0-9]{4}\z"), year.cast("int")).alias("year"),
         parse_decimal(field("parts", 7), comma=True).alias("height_m"),
     ).filter(F.col("year").isNotNull() & F.col("height_m").isNotNull())
     return typed.groupBy("year").agg(
