@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["corpus_lines", "link_lines", "station_lines", "tree_lines", "documents", "lineitem"]
+TABLES = ["corpus_lines", "link_lines", "station_lines", "tree_lines", "station_release_lines", "documents", "benchmark", "lineitem"]
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
