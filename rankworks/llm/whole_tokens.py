@@ -19,8 +19,6 @@ from rankworks.llm.arrays import Texts, ragged, run_hashes
 from rankworks.llm.pretokens import SPLIT_PATTERN, merger, ranks_of_json, split
 
 SLOTS = 20
-REMEMBERED_WORDS = 100_000
-"""Merged words that a process keeps for later texts, to bound its memory."""
 
 
 @dataclass
@@ -38,7 +36,8 @@ class Vocabulary:
         ranks, self.special = ranks_of_json(data)
         self.merger = merger(ranks)
         self.whole = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
-        self.remembered: dict[str, np.ndarray] = {}
+        self.apart = tiktoken.Encoding("words", pat_str=r"[^\x00]+|\x00", mergeable_ranks=ranks, special_tokens={})
+        self.end = ranks[b"\0"]
         self.hash_at, self.id_at = self._prove(ranks)
         self.partial = np.zeros(max([*ranks.values(), *self.special.values()]) + 1, bool)
         """For each id whether it holds only a part of a character's bytes."""
@@ -66,15 +65,21 @@ class Vocabulary:
         id_at[slot] = np.array(ids)[proven][order]
         return hash_at, id_at
 
-    def _merge(self, word: str) -> np.ndarray:
-        ids = self.remembered.get(word)
-        if ids is None:
-            if len(self.remembered) >= REMEMBERED_WORDS:
-                self.remembered.clear()
-            ids = self.merger.encode_to_numpy(word)
-            if len(word) < 64:
-                self.remembered[word] = ids
-        return ids
+    def _merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has.
+
+        The words are merged in one call, apart from each other by a character that none of them holds.
+        """
+        own = {n: self.merger.encode_to_numpy(w) for n, w in enumerate(words) if "\0" in w}
+        ids = self.apart.encode_to_numpy("".join(("" if n in own else w) + "\0" for n, w in enumerate(words)) if own else "\0".join([*words, ""]))
+        ends = np.flatnonzero(ids == self.end)
+        sizes = np.diff(ends, prepend=-1) - 1
+        ids = np.delete(ids, ends)
+        if own:
+            at = np.repeat(np.append(0, np.cumsum(sizes))[list(own)], [len(v) for v in own.values()])
+            ids = np.insert(ids, at, np.concatenate(list(own.values())))
+            sizes[list(own)] = [len(v) for v in own.values()]
+        return ids, sizes
 
     def tokens(self, texts: Texts, ids: bool = True) -> Tokens:
         """The tokens of every text of the block, or only their numbers if ``ids`` is false."""
@@ -88,11 +93,10 @@ class Vocabulary:
         if len(rest):
             _, at, of = np.unique(hashes[rest], return_index=True, return_inverse=True)
             at = rest[at]
-            merged = [self._merge(texts.string[a:b]) for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-            sizes = np.array([len(m) for m in merged])
+            merged, sizes = self._merged([texts.string[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
             length[rest] = sizes[of]
             first[rest] = (len(pool[0]) + np.cumsum(sizes) - sizes)[of]
-            pool += merged
+            pool.append(merged)
         taken = np.zeros(len(starts) + 1, np.int64)
         np.cumsum(length, out=taken[1:])
         bounds = taken[np.searchsorted(starts, texts.bounds)]
