@@ -29,9 +29,6 @@ BIN_ITEMS = 200_000
 FAN_IN = 8
 """Partitions whose open bins meet in the next round."""
 
-MOST_ROUNDS = 6
-"""Rounds for open bins; each takes an eighth of the partitions of the one before."""
-
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bin number and offset of each item, and the fill of each bin, by best-fit decreasing.
@@ -139,21 +136,23 @@ def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99) -> DataFra
     ``nearly_full`` is finished; the others are packed again as whole items.
     """
     local = stored(_packed(pieces, "length", capacity, 0), "packed-pieces")
-    open_bins = local.filter(F.col("fill") < int(capacity * nearly_full)).groupBy("bin").agg(F.max("fill").alias("fill"))
+    limit = int(capacity * nearly_full)
+    open_bins = local.filter(F.col("fill") < limit).groupBy("bin").agg(F.max("fill").alias("fill"))
     moves = stored(open_bins.select("bin", F.col("bin").alias("into"), F.lit(0).cast("long").alias("shift"), "fill"), "open-bins")
-    left, parts = moves.count(), local.rdd.getNumPartitions()
-    for level in range(1, MOST_ROUNDS + 1):
+    left, parts, level = moves.count(), FAN_IN * local.rdd.getNumPartitions(), 0
+    while left:
         # Fewer partitions each time, but never more than BIN_ITEMS bins for one of them.
-        parts = max(parts // FAN_IN, -(-left // BIN_ITEMS), 1)
-        items = moves.groupBy("into").agg(F.max("fill").alias("size")).repartition(parts, "into")
-        packed = _packed(items, "size", capacity, level).withColumnRenamed("bin", "next")
-        moves = stored(
-            moves.drop("fill").join(packed, "into").select("bin", F.col("next").alias("into"), (F.col("shift") + F.col("place")).alias("shift"), "fill"),
-            "open-bins",
-        )
-        left = moves.select("into").distinct().count()
-        if parts == 1:
+        fewer = max(parts // FAN_IN, -(-left // BIN_ITEMS), 1)
+        if fewer >= parts:
             break
+        parts, level = fewer, level + 1
+        # In a fixed order, so that a task that is run again after a loss gives the same bins.
+        items = moves.filter(F.col("fill") < limit).groupBy("into").agg(F.max("fill").alias("size")).repartition(parts, "into").sortWithinPartitions("into")
+        packed = _packed(items, "size", capacity, level).select("into", F.col("bin").alias("next"), "place", F.col("fill").alias("filled"))
+        moved = moves.join(packed, "into", "left")
+        shift = F.col("shift") + F.coalesce("place", F.lit(0))
+        moves = stored(moved.select("bin", F.coalesce("next", "into").alias("into"), shift.alias("shift"), F.coalesce("filled", "fill").alias("fill")), "open-bins")
+        left = moves.filter(F.col("fill") < limit).select("into").distinct().count()
     placed = local.join(moves.select("bin", "into", "shift"), "bin", "left")
     return placed.select(
         *pieces.columns,
