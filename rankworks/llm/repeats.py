@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankworks.llm.arrays import blocks, byte_view, flags, ragged, text_column
+from rankworks.llm.arrays import blocks, byte_view, flags, mix, ragged, text_column
 from rankworks.llm.packed import pack, unpack
 from rankworks.storage import stored
 
@@ -36,7 +36,9 @@ WINDOW = 50
 SHORT = 20
 """Bytes of the strings whose least identifier files a window."""
 
-SENT = "part int, data binary"
+SLICES = 4
+"""Groups of buckets that a task settles one after the other, so that it unpacks only a share of its runs at a time."""
+
 RANGES = "doc long, size long, checked boolean, ranges array<int>"
 
 
@@ -93,26 +95,29 @@ def _entries(doc: np.ndarray, size: np.ndarray, ends: np.ndarray, start: np.ndar
     begin = start - ends[owner]
     yield _ranges(doc[owner[settled]], size[owner[settled]], begin[settled], begin[settled] + length[settled] + WINDOW - 1, False)
     rest = np.flatnonzero(~settled)
-    home = (bucket[rest] >> np.uint64(40)).astype(np.int64) % parts
+    home = (bucket[rest] >> np.uint64(40)).astype(np.int64) % parts * SLICES + ((bucket[rest] >> np.uint64(32)) % np.uint64(SLICES)).astype(np.int64)
     order = np.argsort(home, kind="stable")
-    rest, cut = rest[order], np.searchsorted(home[order], np.arange(parts + 1))
-    used = np.flatnonzero(np.diff(cut)).tolist()
+    rest, cut = rest[order], np.searchsorted(home[order], np.arange(parts * SLICES + 1))
+    used = np.unique(home // SLICES).tolist()
     data = []
     for part in used:
-        i = rest[cut[part] : cut[part + 1]]
-        texts, of_text = np.unique(owner[i], return_inverse=True)
-        data.append(pack(doc[texts].view(np.uint64), size[texts], of_text, begin[i], length[i], name[i], bucket[i] & np.uint64(0xFFFFFFFF)))
+        slices = []
+        for n in range(part * SLICES, part * SLICES + SLICES):
+            i = rest[cut[n] : cut[n + 1]]
+            texts, of_text = np.unique(owner[i], return_inverse=True)
+            slices.append(pack(doc[texts].view(np.uint64), size[texts], of_text, begin[i], length[i], name[i], bucket[i] & np.uint64(0xFFFFFFFF)) if len(i) else b"")
+        data.append(slices)
     yield _row(used, data)
 
 
-SHAPE = f"{SENT}, {RANGES}"
+SHAPE = f"part int, data array<binary>, {RANGES}"
 COLUMNS = ["part", "data", "doc", "size", "checked", "ranges"]
 
 
-def _row(parts: list[int], data: list[bytes]) -> pa.RecordBatch:
+def _row(parts: list[int], data: list[list[bytes]]) -> pa.RecordBatch:
     n = len(parts)
     empty = [pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int32()))]
-    return pa.record_batch([pa.array(parts, pa.int32()), pa.array(data, pa.binary()), *empty], names=COLUMNS)
+    return pa.record_batch([pa.array(parts, pa.int32()), pa.array(data, pa.list_(pa.binary())), *empty], names=COLUMNS)
 
 
 def _ranges(doc: np.ndarray, size: np.ndarray, begin: np.ndarray, end: np.ndarray, checked: bool) -> pa.RecordBatch:
@@ -133,7 +138,7 @@ def _ranges(doc: np.ndarray, size: np.ndarray, begin: np.ndarray, end: np.ndarra
     offsets = np.append(2 * heads, len(flat)).astype(np.int32)
     n = len(heads)
     return pa.record_batch(
-        [pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(doc[at[heads]], pa.int64()), pa.array(size[at[heads]], pa.int64()), pa.array([checked] * n, pa.bool_()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
+        [pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.binary())), pa.array(doc[at[heads]], pa.int64()), pa.array(size[at[heads]], pa.int64()), pa.array([checked] * n, pa.bool_()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
         names=COLUMNS,
     )
 
@@ -175,18 +180,40 @@ def _windows(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
             yield from _entries(block.column("doc").to_numpy(), np.diff(ends), ends, start, np.ones(len(start), np.int64), window[start], bucket[start], parts)
 
 
-def _settle(batches: Iterator[pa.RecordBatch], again: bool) -> Iterator[pa.RecordBatch]:
-    """Compare the runs of a part: copies of an earlier document's are removed, mixed buckets are checked again."""
-    held = []
+def _settle(batches: Iterator[pa.RecordBatch], again: bool, parts: int) -> Iterator[pa.RecordBatch]:
+    """Compare the runs of a part: copies of an earlier document's are removed, mixed buckets are checked again.
+
+    The ranges are returned packed, one row for each part of the documents that they belong to.
+    """
+    sent, gone, unsure = [], [], []
     for batch in batches:
-        sent = batch.column("data")
-        if sent.null_count:
-            yield batch.filter(sent.is_null())
-        for data in sent.drop_null().to_pylist():
-            doc, size, of, begin, length, name, bucket = unpack(data, 7)
-            held.append((doc.astype(np.uint64).view(np.int64)[of], size.astype(np.int32)[of], begin.astype(np.int32), length.astype(np.int32), name.astype(np.uint64), bucket.astype(np.uint32)))
-    if not held:
-        return
+        data = batch.column("data")
+        sent += data.drop_null().to_pylist()
+        if data.null_count:
+            gone.append(_flat(batch.filter(data.is_null())))
+    for n in range(SLICES):
+        held = []
+        for data in sent:
+            if data[n]:
+                doc, size, of, begin, length, name, bucket = unpack(data[n], 7)
+                held.append((doc.astype(np.uint64).view(np.int64)[of], size.astype(np.int32)[of], begin.astype(np.int32), length.astype(np.int32), name.astype(np.uint64), bucket.astype(np.uint32)))
+        if held:
+            _compare(held, gone, unsure if again else None)
+    for found, checked in ((gone, False), (unsure, True)):
+        if found:
+            yield from _addressed(*(np.concatenate(c) for c in zip(*found, strict=True)), checked, parts)
+
+
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Rows of ranges as one array each of documents, sizes, starts and ends."""
+    lists = batch.column("ranges")
+    pairs = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2)
+    counts = np.diff(lists.offsets.to_numpy()) // 2
+    return np.repeat(batch.column("doc").to_numpy(), counts), np.repeat(batch.column("size").to_numpy().astype(np.int32), counts), pairs[:, 0], pairs[:, 1]
+
+
+def _compare(held: list[tuple[np.ndarray, ...]], gone: list, unsure: list | None) -> None:
+    """Settle one slice of a part's buckets; ranges are added to the two lists."""
     doc, size, begin, length, name, bucket = (np.concatenate(c) for c in zip(*held, strict=True))
     held.clear()
     order = np.lexsort((doc, name, bucket))
@@ -197,18 +224,44 @@ def _settle(batches: Iterator[pa.RecordBatch], again: bool) -> Iterator[pa.Recor
     group = np.cumsum(new) - 1
     least = doc[np.flatnonzero(new)]
     copy = doc > least[group]
-    yield _ranges(doc[copy], size[copy], begin[copy], end[copy], False)
-    if again:
+    gone.append((doc[copy], size[copy], begin[copy], end[copy]))
+    if unsure is not None:
         heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
         of_bucket = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(bucket))))
         mixed = np.add.reduceat(new.astype(np.int64), heads) > 1
         mixed &= np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads)
         check = ~copy & mixed[of_bucket]
-        yield _ranges(doc[check], size[check], begin[check], end[check], True)
+        unsure.append((doc[check], size[check], begin[check], end[check]))
+
+
+def _addressed(doc: np.ndarray, size: np.ndarray, begin: np.ndarray, end: np.ndarray, checked: bool, parts: int) -> Iterator[pa.RecordBatch]:
+    """Ranges packed by the part that their document is dealt to."""
+    home = (mix(doc.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    cut = np.searchsorted(home[order], np.arange(parts + 1))
+    used = np.flatnonzero(np.diff(cut)).tolist()
+    rows = [order[cut[n] : cut[n + 1]] for n in used]
+    data = [pack(doc[i].view(np.uint64), size[i], begin[i], end[i]) for i in rows]
+    yield pa.record_batch([pa.array(used, pa.int32()), pa.array([checked] * len(used), pa.bool_()), pa.array(data, pa.binary())], names=["part", "checked", "data"])
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document with its ranges, and one with those to be checked."""
+    found: dict[bool, list[tuple[np.ndarray, ...]]] = {False: [], True: []}
+    for batch in batches:
+        for checked, data in zip(batch.column("checked").to_pylist(), batch.column("data").to_pylist(), strict=True):
+            doc, size, begin, end = unpack(data, 4)
+            found[checked].append((doc.astype(np.uint64).view(np.int64), size.astype(np.int64), begin.astype(np.int64), end.astype(np.int64)))
+    for checked, held in found.items():
+        if held:
+            yield _ranges(*(np.concatenate(c) for c in zip(*held, strict=True)), checked).select(["doc", "size", "checked", "ranges"])
 
 
 def _compared(rows: DataFrame, parts: int, again: bool) -> DataFrame:
-    return rows.repartition(parts, F.coalesce("part", F.hash("doc"))).mapInArrow(lambda b: _settle(b, again), SHAPE).select("doc", "size", "checked", "ranges")
+    """The ranges ``(doc, size, checked, ranges)`` that comparing all runs gives, at most two rows for each document."""
+    home = F.coalesce("part", F.pmod(F.hash("doc"), F.lit(parts)))
+    settled = rows.repartitionById(parts, home).mapInArrow(lambda b: _settle(b, again, parts), "part int, checked boolean, data binary")
+    return settled.repartitionById(parts, F.col("part")).mapInArrow(_by_text, RANGES)
 
 
 def repeated_ranges(texts: DataFrame, parts: int) -> DataFrame:
