@@ -130,22 +130,19 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
     return verts.crossJoin(F.broadcast(n)).select("id", (F.lit(1.0) / F.col("n")).alias("rank"))
 
 
-def weighted_edges(edges: DataFrame, already_distinct: bool = False) -> DataFrame:
-    """Distinct edges with ``w = 1 / out_degree(src)``: ``(src, dst, out_degree, w)``."""
-    dist = edges.select("src", "dst") if already_distinct else distinct_edges(edges)
-    # Stored degrees make both inputs plain, so that adaptive execution can split a hub's edges.
-    deg = stored(dist.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")), "out-degrees")
-    return dist.join(deg, "src").select(
-        "src", "dst", "out_degree", (F.lit(1.0) / F.col("out_degree")).alias("w")
-    )
-
-
 def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Share of rank sent along each distinct edge: ``(src, dst, contribution)``."""
-    wedges = weighted_edges(edges)
-    return wedges.join(ranks.select(F.col("id").alias("src"), "rank"), "src").select(
-        "src", "dst", (F.col("rank") * F.col("w")).alias("contribution")
+    """Share of rank sent along each distinct edge: ``(src, dst, contribution)``.
+
+    Ranks and degrees meet first, page by page.  The stored shares are then
+    joined to the edges once, with plain inputs on both sides, so that adaptive
+    execution can split the edges of a hub.
+    """
+    dist = stored(distinct_edges(edges), "distinct-edges")
+    degrees = dist.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    sent = degrees.join(ranks.select(F.col("id").alias("src"), "rank"), "src").select(
+        "src", (F.col("rank") * (F.lit(1.0) / F.col("out_degree"))).alias("contribution")
     )
+    return dist.join(stored(sent, "sent-shares"), "src").select("src", "dst", "contribution")
 
 
 def rank_inflow(contributions: DataFrame) -> DataFrame:

@@ -57,8 +57,12 @@ def document_length(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_document_length(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each term count with its document's token total: ``(*by, term, doc, n, doc_len)``."""
-    lengths = document_length(counts, by)
+    """Each term count with its document's token total: ``(*by, term, doc, n, doc_len)``.
+
+    The lengths are stored first: joined as plain tables, the rows of a very
+    long document can be split over several tasks.
+    """
+    lengths = stored(document_length(counts, by), "document-lengths")
     return _join(counts, lengths, [*by, "doc"], null_safe=by).select(*by, "term", "doc", "n", "doc_len")
 
 
@@ -123,9 +127,8 @@ def tfidf_from_counts(
     ``tfidf = (n / doc_len) * ln(N / df)``, no smoothing, no normalisation.
     """
     # Stored tables are plain join inputs, so that adaptive execution can split a term found everywhere.
-    lengths = stored(document_length(counts, by), "document-lengths")
     freqs = stored(document_frequency(counts, by), "document-frequencies")
-    scored = _join(_join(counts, lengths, [*by, "doc"], null_safe=by), freqs, [*by, "term"], null_safe=by)
+    scored = _join(with_document_length(counts, by), freqs, [*by, "term"], null_safe=by)
     scored = _attach_n_docs(scored, n_docs, by)
     return scored.select(
         *by,

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rankworks.operators import graph as G
@@ -48,11 +49,13 @@ def test_top_terms_limit_each_task_before_the_shuffle(spark, data_root):
 
 def test_link_edges_are_read_in_their_buckets(spark, data_root):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scratch = Scratch(spark)
     try:
-        pages, links = G._prepare(Scratch(spark), L.link_edges(spark, small(data_root)), 10, 4)
+        pages, links = G._prepare(scratch, L.link_edges(spark, small(data_root)), 10, 4)
         state = pages.selectExpr("id", "salts", "0.5D AS rank", "CAST(NULL AS DOUBLE) AS prev")
         assert "Bucketed: true" in plan(G._step(state, links, 0.15, 0.85))
     finally:
+        scratch.free("weighted_edges")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
@@ -65,13 +68,9 @@ def test_lines_of_files_are_not_shuffled(spark, scratch):
         assert df.count() == 2
 
 
-def test_a_term_in_half_the_rows_is_split(spark):
-    # Made-up counts: one term that half of the rows hold.
-    rows = spark.range(200_000).select(
-        F.when(F.col("id") % 2 == 0, "the").otherwise(F.concat(F.lit("t"), "id")).alias("term"),
-        F.concat(F.lit("a document with a long name "), F.sha2(F.col("id").cast("string"), 512)).alias("doc"),
-        F.lit(1).cast("long").alias("n"),
-    )
+@pytest.fixture()
+def shuffled_joins(spark):
+    """No broadcasts, and partitions so small that a hot key of a small test stands out."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -81,13 +80,37 @@ def test_a_term_in_half_the_rows_is_split(spark):
     }
     for key, value in settings.items():
         spark.conf.set(key, value)
-    try:
-        scored = T.tfidf_from_counts(stored(rows, "counts"), 200_000)
-        scored.collect()
-        assert "skew=true" in plan(scored)
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def half_hot(spark, hot, prefix):
+    """Made-up rows ``(hot, other)``: half of them share one value of the first column."""
+    name = F.when(F.col("id") % 2 == 0, hot).otherwise(F.concat(F.lit(prefix), "id"))
+    return spark.range(200_000).select(name.alias("hot"), F.sha2(F.col("id").cast("string"), 512).alias("other"), F.lit(1).cast("long").alias("n"))
+
+
+def test_a_term_in_half_the_rows_is_split(spark, shuffled_joins):
+    rows = half_hot(spark, "the", "t").withColumnsRenamed({"hot": "term", "other": "doc"})
+    scored = T.tfidf_from_counts(stored(rows, "counts"), 200_000)
+    scored.collect()
+    assert "skew=true" in plan(scored)
+
+
+def test_a_document_with_half_the_rows_is_split(spark, shuffled_joins):
+    rows = half_hot(spark, "long", "d").withColumnsRenamed({"hot": "doc", "other": "term"})
+    measured = T.with_document_length(stored(rows, "counts"))
+    assert {r["doc_len"] for r in measured.collect()} == {1, 100_000}
+    assert "skew=true" in plan(measured)
+
+
+def test_a_page_with_half_the_links_is_split(spark, shuffled_joins):
+    edges = stored(half_hot(spark, "hub", "p").withColumnsRenamed({"hot": "src", "other": "dst"}), "edges")
+    ranks = edges.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")).distinct()
+    sent = G.rank_contributions(edges, ranks)
+    assert {r["contribution"] for r in sent.collect()} == {1.0, 1 / 100_000}
+    assert "skew=true" in plan(sent)
 
 
 def test_spread_only_touches_scans_with_too_few_partitions(spark):
