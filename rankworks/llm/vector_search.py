@@ -1,45 +1,57 @@
-"""Nearest vectors by inner product, from one bit per dimension and a second look at the close ones.
-
-All vectors are turned by the same random rotation, of which only the signs
-are kept, packed to bits, with the vector's length and the share of it that
-its signs explain.  From these an inner product can be estimated, together
-with a bound on the error.  A vector whose upper bound stays below what a
-query's best vectors reach at least is out; the others are compared exactly.
-
-Rows travel in blocks.  Each block of queries meets each block of vectors, and
-only the best of each meeting go on.  The work is that of a stated query set
-against all rows, at an eighth of a byte per dimension and vector.
+"""Nearest vectors by inner product, from one-bit codes and a second look at the close ones.
+
+All vectors are turned by the same few random rotations, of which only the
+signs are kept, packed to bits, with one factor that corrects the length and
+one that bounds the error.  From these an inner product can be estimated.  The
+best estimates of a query are compared exactly and set the bar; of the other
+vectors only those are compared whose upper bound reaches it.
+
+Rows travel in blocks.  The codes of a block are made once and stored with it.
+Each block of queries meets each block of vectors, which reads the codes of all
+and the vectors of the close ones; only the best of each meeting go on.  The
+work is that of a stated query set against all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankworks.storage import stored
+
 BLOCK_VECTORS = 32_768
 BLOCK_QUERIES = 1_024
 
 CONFIDENCE = 4.0
 """Standard deviations that the error bound covers; the estimate fails it about once in 10,000."""
 
+ROTATIONS = 8
+"""Bits kept per dimension; more of them make the bounds tighter."""
+
+
+def rotations(dimensions: int) -> np.ndarray:
+    """Random rotations side by side, the same in every process."""
+    random = np.random.default_rng(7)
 
-def rotation(dimensions: int) -> np.ndarray:
-    """A random rotation, the same in every process."""
-    q, r = np.linalg.qr(np.random.default_rng(7).standard_normal((dimensions, dimensions)))
-    return q * np.sign(np.diag(r))
+    def rotation() -> np.ndarray:
+        q, r = np.linalg.qr(random.standard_normal((dimensions, dimensions)))
+        return q * np.sign(np.diag(r))
+
+    return np.hstack([rotation() for _ in range(ROTATIONS)])
 
 
 def one_bit_codes(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs of the turned vectors, the factor from sign products to inner products, and its error."""
     turned, length = vectors @ turn, np.linalg.norm(vectors, axis=1)
-    # Cosine between a vector and the corner of the cube that its signs name.
-    explained = np.abs(turned).sum(axis=1) / (np.sqrt(vectors.shape[1]) * length)
-    error = length * np.sqrt(np.maximum(1 - explained**2, 0) / max(vectors.shape[1] - 1, 1)) / explained
-    return np.packbits(turned > 0, axis=1), length / (explained * np.sqrt(vectors.shape[1])), error
+    bits, reached = turned > 0, np.abs(turned).sum(axis=1)
+    # Cosine between a vector and the one that its signs, turned back, stand for.
+    explained = np.minimum(reached / (length * np.linalg.norm(np.where(bits, 1.0, -1.0) @ turn.T, axis=1)), 1)
+    error = length * np.sqrt((1 - explained**2) / max(vectors.shape[1] - 1, 1)) / explained
+    return np.packbits(bits, axis=1), length**2 / reached, error
 
 
 def usable(rows: DataFrame, id_column: str, vector_column: str, dimensions: int) -> DataFrame:
@@ -53,19 +65,22 @@ def usable(rows: DataFrame, id_column: str, vector_column: str, dimensions: int)
     return fine.groupBy(F.col(id_column).cast("long").alias("id")).agg(F.min(value).alias("vector"))
 
 
-def _blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
-    """Rows that each hold up to ``rows`` ids and vectors."""
+def _blocks(vectors: DataFrame, rows: int, prefix: str, turn: np.ndarray | None = None) -> DataFrame:
+    """Rows that each hold up to about ``rows`` ids and vectors, with their codes if ``turn`` is given."""
     parts = max(1, -(-vectors.count() // rows))
+    names = [f"{prefix}_{part}" for part in ("ids", "vectors", "codes", "factors", "errors")[: 2 if turn is None else 5]]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if held:
             table = pa.Table.from_batches(held)
-            ids = table.column("id").to_numpy().astype("<i8").tobytes()
-            values = table.column("vector").combine_chunks().flatten().to_numpy().astype("<f8").tobytes()
-            yield pa.record_batch([pa.array([ids]), pa.array([values])], names=[f"{prefix}_ids", f"{prefix}_vectors"])
+            ids = table.column("id").to_numpy().astype("<i8")
+            values = table.column("vector").combine_chunks().flatten().to_numpy().astype("<f8")
+            codes = () if turn is None else one_bit_codes(values.reshape(len(ids), -1), turn)
+            yield pa.record_batch([pa.array([part.tobytes()]) for part in (ids, values, *codes)], names=names)
 
-    return vectors.repartition(parts).mapInArrow(join, f"{prefix}_ids binary, {prefix}_vectors binary")
+    blocks = vectors.repartition(parts).mapInArrow(join, ", ".join(f"{name} binary" for name in names))
+    return stored(blocks, f"{prefix}-blocks")
 
 
 def nearest(
@@ -78,17 +93,19 @@ def nearest(
     Null, zero, non-finite and wrongly sized vectors take no part.  With fewer
     than ``k`` candidates all of them are returned.
     """
-    left = _blocks(usable(candidates, id_column, vector_column, dimensions), BLOCK_VECTORS, "candidate")
+    turn = rotations(dimensions)
+    left = _blocks(usable(candidates, id_column, vector_column, dimensions), BLOCK_VECTORS, "candidate", turn)
     right = _blocks(usable(queries, id_column, vector_column, dimensions), BLOCK_QUERIES, "query")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = rotation(dimensions)
         for batch in batches:
             for row in batch.to_pylist():
                 ids, query_ids = np.frombuffer(row["candidate_ids"], "<i8"), np.frombuffer(row["query_ids"], "<i8")
                 vectors = np.frombuffer(row["candidate_vectors"], "<f8").reshape(len(ids), dimensions)
                 asked = np.frombuffer(row["query_vectors"], "<f8").reshape(len(query_ids), dimensions)
-                yield _best(ids, vectors, query_ids, asked, turn, k)
+                codes = np.frombuffer(row["candidate_codes"], np.uint8).reshape(len(ids), -1)
+                factors, errors = np.frombuffer(row["candidate_factors"], "<f8"), np.frombuffer(row["candidate_errors"], "<f8")
+                yield _best(ids, vectors, (codes, factors, errors), query_ids, asked, turn, k)
 
     found = left.crossJoin(right).mapInArrow(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -96,21 +113,38 @@ def nearest(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, asked: np.ndarray, turn: np.ndarray, k: int) -> pa.RecordBatch:
+def close_ones(estimate: np.ndarray, doubt: np.ndarray, exact: Callable[[np.ndarray], np.ndarray], k: int) -> np.ndarray:
+    """Places of all vectors that may be among the best ``k``, judged by estimates and their doubt."""
+    if len(estimate) <= k:
+        return np.arange(len(estimate))
+    first = np.argpartition(-estimate, k - 1)[:k]
+    return np.union1d(first, np.flatnonzero(estimate + doubt >= exact(first).min()))
+
+
+def _best(
+    ids: np.ndarray, vectors: np.ndarray, codes: tuple[np.ndarray, np.ndarray, np.ndarray], query_ids: np.ndarray, asked: np.ndarray, turn: np.ndarray, k: int
+) -> pa.RecordBatch:
     """The best candidates of one block for each query of another."""
-    codes, factor, error = one_bit_codes(vectors, turn)
-    signs = np.unpackbits(codes, axis=1, count=vectors.shape[1]).astype(np.float32) * 2 - 1
+    packed, factor, error = codes
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     turned, lengths = (asked @ turn).astype(np.float32), np.linalg.norm(asked, axis=1)
     for first in range(0, len(asked), 64):
-        products = signs @ turned[first : first + 64].T
+        products = _sign_products(packed, turned[first : first + 64])
         for n in range(first, min(first + 64, len(asked))):
-            estimate, doubt = products[:, n - first] * factor, CONFIDENCE * lengths[n] * error
-            low = estimate - doubt
+            exact = lambda places, q=asked[n]: (vectors[places] * q).sum(axis=1)
             # One more than k, because the query itself may be among the best.
-            bar = np.partition(low, len(low) - k - 1)[len(low) - k - 1] if len(low) > k + 1 else -np.inf
-            close = np.flatnonzero((estimate + doubt >= bar) & (ids != query_ids[n]))
-            scores = (vectors[close] * asked[n]).sum(axis=1)
+            close = close_ones(products[:, n - first] * factor, CONFIDENCE * lengths[n] * error, exact, k + 1)
+            close = close[ids[close] != query_ids[n]]
+            scores = exact(close)
             top = np.lexsort((ids[close], -scores))[:k]
             out.append((np.full(len(top), query_ids[n]), ids[close][top], scores[top]))
     return pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], names=["query_id", "vec_id", "score"])
+
+
+def _sign_products(packed: np.ndarray, turned: np.ndarray) -> np.ndarray:
+    """Products of the signs in ``packed`` with turned queries, unpacking a few thousand codes at a time."""
+    out = np.empty((len(packed), len(turned)), np.float32)
+    for at in range(0, len(packed), 4096):
+        bits = np.unpackbits(packed[at : at + 4096], axis=1, count=turned.shape[1]).astype(np.float32)
+        out[at : at + 4096] = bits @ (2 * turned.T)
+    return out - turned.sum(axis=1)

@@ -6,11 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from rankworks.llm import bpe, packing, quality, toxicity
+from rankworks.llm import bpe, packing, quality, toxicity, vector_search
 from rankworks.llm.credentials import blank_secrets, scan_secrets
 from rankworks.llm.licenses import scan_licenses
 from rankworks.llm.near_duplicates import near_duplicates
@@ -150,6 +151,58 @@ def test_secrets_by_ownership(spark, empty):
     assert scan_secrets(empty).count() == 0
 
 
+def test_an_example_all_over_one_owner_is_not_live(spark):
+    # All credentials here are made up.
+    rows = [(i, "secret = tutorial-value-1", "big") for i in range(60)] + [(i, "secret = in-few-places-2", "big") for i in range(60, 70)]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: [x.live for x in r.spans] for r in found} == {i: [i >= 60] for i in range(70)}
+
+
+def plain_spans(text):
+    """The basic kinds by regular expression: ``(start, kind, end)``."""
+    kinds = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
+        "access": (r"AKIA[A-Z0-9]+", 0, 18),
+        "hex": (r"[0-9a-f]+", 0, 16),
+    }
+    return sorted((m.start(), n, m.end()) for n, (p, group, least) in enumerate(kinds.values()) for m in re.finditer(p, text or "", re.A) if len(m[group]) >= least)
+
+
+def test_basic_secrets_equal_plain_search(spark):
+    # Texts and credentials are random pieces, made up for the test.
+    rng = random.Random(11)
+    pieces = ["password", "API_KEY", "apikey", "Token", "=", ": ", ' "', "'", "AKIA", "ABCDEF0123456789", "deadbeef", "0123456789abcdef", "é", "😀", "\n", " ", "x", "k+/_.=-"]
+    texts = [None, "", "deadbeef" * 5000, "secret = abcdefabcdef " * 300, *("".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(300))]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate([*texts, *texts[:9]])], "doc_id long, text string, source string")
+    order = {"assign": 0, "access": 1, "hex": 2}
+    for row in scan_secrets(docs).collect():
+        text = texts[row.doc_id] if row.doc_id < len(texts) else texts[row.doc_id - len(texts)]
+        assert [(x.start, order[x.kind], x.end) for x in row.spans if x.kind in order] == plain_spans(text)
+
+
+def test_codes_choose_few_vectors_and_miss_none(data_root):
+    rows = pq.read_table(f"{data_root}/sf0.1/embeddings.parquet", columns=["embedding"]).column(0).to_pylist()
+    vectors = np.array([v for v in rows if v and len(v) == 64 and None not in v], "f8")
+    vectors = vectors[np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)]
+    turn = vector_search.rotations(64)
+    packed, factor, error = vector_search.one_bit_codes(vectors, turn)
+    shares = []
+    for q in vectors[::50]:
+        scores, estimate = vectors @ q, vector_search._sign_products(packed, (q @ turn)[None].astype("f4"))[:, 0] * factor
+        close = vector_search.close_ones(estimate, vector_search.CONFIDENCE * np.linalg.norm(q) * error, lambda places, s=scores: s[places], 21)
+        assert np.sort(scores[close])[-21:].tolist() == np.sort(scores)[-21:].tolist()
+        shares.append(len(close) / len(vectors))
+    assert np.mean(shares) < 0.3
+
+
+def test_nearest_vectors_of_odd_tables(spark):
+    columns = "vec_id long, embedding array<double>, id string, vector string, rank string"
+    none = spark.createDataFrame([], columns)
+    assert nearest(none, none, 2).count() == 0
+    few = spark.createDataFrame([(1, [1.0, 0.0], "", "", ""), (2, [1.0, 0.0], "", "", ""), (3, [2.0, 0.0], "", "", "")], columns)
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in nearest(few, few.filter("vec_id = 1"), 2).collect()) == [(1, 1, 3), (1, 2, 2)]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((300, 16))
