@@ -1,9 +1,10 @@
 """Credentials in whole texts, told apart by who uses them.
 
 Candidates are found by pattern in every text.  A value that occurs with many
-owners was copied from documentation or a tutorial; one that stays with a
-single owner looks like a live credential.  The hashes of all candidates are
-therefore counted over the whole corpus, by distinct repositories and owners.
+owners, or throughout the repositories of a few, was copied from documentation
+or a tutorial; one that stays in a few places of one owner looks like a live
+credential.  The hashes of all candidates are therefore counted over the whole
+corpus, by distinct repositories and owners.
 
 All steps are built-in column functions and aggregates.  Values are counted
 per owner first, so that an example found everywhere reaches no task as more
@@ -35,6 +36,9 @@ SPAN = "struct<start:int,order:int,end:int,kind:string,value:string>"
 COPIED_BY = 3
 """Distinct owners from which on a value counts as a copied example."""
 
+SPREAD_OVER = 50
+"""Distinct repositories from which on it does so with any number of owners."""
+
 
 def _spans(text: Column, kind: str, order: int) -> Column:
     """Leftmost non-overlapping matches as ``(start, order, end, kind, value)``, in characters from 0.
@@ -83,8 +87,8 @@ def scan_secrets(
 
     Returns the columns in ``keep`` and ``spans``, an array of ``(start, end,
     kind, live)`` in characters from 0, ordered by start.  ``live`` is false
-    for values found with ``COPIED_BY`` or more owners; such spans stay only if
-    they are of a basic kind.  A null owner or repository counts as one of its
+    for values found with ``COPIED_BY`` or more owners, or in ``SPREAD_OVER`` or
+    more repositories; such spans stay only if they are of a basic kind.  A null owner or repository counts as one of its
     own.  Null and empty texts have no spans.
     """
     scanned = stored(
@@ -98,7 +102,8 @@ def scan_secrets(
         "secret-candidates",
     )
     each = scanned.select("row", "repository", "owner", F.explode("spans").alias("span")).select("*", F.col("span.value").alias("value"))
-    copied = stored(ownership(each).filter(F.col("owners") >= COPIED_BY).select("value", F.lit(False).alias("live")), "copied-values")
+    widely = (F.col("owners") >= COPIED_BY) | (F.col("repositories") >= SPREAD_OVER)
+    copied = stored(ownership(each).filter(widely).select("value", F.lit(False).alias("live")), "copied-values")
     judged = each.join(copied, "value", "left").select("row", "span", F.coalesce("live", F.lit(True)).alias("live"))
     stays = judged.filter(F.col("live") | (F.col("span.order") < len(BASIC_KINDS)))
     spans = stays.groupBy("row").agg(
