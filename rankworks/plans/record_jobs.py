@@ -54,12 +54,12 @@ def station_heights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_catalogue_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalogue table, kept by upserting each release as it streams in."""
+    """The current catalogue, kept by merging each release as it streams in."""
     root = scratch_path(spark, "catalogue")
     S.stream_station_catalogue(
         spark, (data_dir, "station_lines.parquet"), os.path.join(root, "table"), os.path.join(root, "checkpoint")
     )
-    current = S.catalogue_table(spark, os.path.join(root, "table")).latest()
+    current = S.current_catalogue(spark, os.path.join(root, "table"))
     return current.select("site_id", "name", "country", "height_m", "loaded_at", "path", "n_listings")
 
 
