@@ -20,17 +20,18 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     given = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
     nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
     links = stored(_ordered(given), "component-links")
-    before = None
-    while True:
+    while not _only_stars(links):
         links = stored(_ordered(_relinked(_relinked(links, larger=True), larger=False)), "component-links")
-        # The links are distinct, so equal counts and sums of hashes mean that nothing changed.
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return nodes.join(links.select(F.col("a").alias("node"), "b"), "node", "left").select("node", F.coalesce("b", "node").alias("component"))
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node with a link has one, to a node without any."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in")).union(links.select("b", F.lit(0), F.lit(1)))
+    seen = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return seen.filter((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("in") == 1))).isEmpty()
+
+
 def _ordered(links: DataFrame) -> DataFrame:
     """Distinct links from the larger to the smaller node."""
     return links.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

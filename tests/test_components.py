@@ -1,4 +1,5 @@
 import os
+import random
 
 from rankworks.operators.components import connected_components
 from rankworks.plans import jobs
@@ -27,3 +28,13 @@ def test_pagerank_job_on_changed_links_equals_a_fresh_run(spark, scratch):
     again = jobs.pagerank_job(spark, second, f"{scratch}/out", f"{scratch}/state", overwrite=True).collect()
     fresh = jobs.pagerank_job(spark, second, f"{scratch}/out2", f"{scratch}/state2").collect()
     assert sorted(again) == sorted(fresh)
+
+
+def test_components_of_random_graphs(spark):
+    rng = random.Random(5)
+    pairs = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)]
+    least = {n: n for pair in pairs for n in pair}
+    while any(least[a] != least[b] for a, b in pairs):
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    assert dict(connected_components(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()) == least
