@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankworks.operators import records as R
 from rankworks.plans import jobs
-from rankworks.plans.tables import table
+from rankworks.plans.tables import table, table_files
 from rankworks.session import scratch_path
 from rankworks.sources.records import TREE_COLUMNS, delimited_fields, fixed_width_fields
 from rankworks.streaming import jobs as S
@@ -57,7 +57,7 @@ def station_catalogue_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalogue, kept by merging each release as it streams in."""
     root = scratch_path(spark, "catalogue")
     S.stream_station_catalogue(
-        spark, (data_dir, "station_lines.parquet"), os.path.join(root, "table"), os.path.join(root, "checkpoint")
+        spark, table_files(spark, data_dir, "station_lines"), os.path.join(root, "table"), os.path.join(root, "checkpoint")
     )
     current = S.current_catalogue(spark, os.path.join(root, "table"))
     return current.select("site_id", "name", "country", "height_m", "loaded_at", "path", "n_listings")
