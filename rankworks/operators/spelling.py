@@ -43,18 +43,27 @@ def _pair(left: str, right: str) -> list[Column]:
     return [first["term"].alias("term_a"), second["term"].alias("term_b"), first["n"].alias("n_a"), second["n"].alias("n_b")]
 
 
+def _other(terms: DataFrame) -> DataFrame:
+    """The right side ``b`` of a join, which is sorted and never sent whole to every task.
+
+    The stored terms are small as files, but several times larger as a table
+    that the driver would have to hold for each join.
+    """
+    return terms.alias("b").hint("merge")
+
+
 def _short_pairs(terms: DataFrame) -> DataFrame:
     """Variants found by cutting out and exchanging characters."""
     places = terms.select("term", "n", "size", F.explode(F.sequence(F.lit(1), "size")).alias("at"))
     before, after = F.expr("left(term, at - 1)"), F.expr("substring(term, at + 1)")
     cut = places.select("term", "n", "at", F.concat(before, after).alias("rest"))
-    replaced = cut.alias("a").join(cut.alias("b"), ["rest", "at"]).filter(F.col("a.term") < F.col("b.term"))
+    replaced = cut.alias("a").join(_other(cut), ["rest", "at"]).filter(F.col("a.term") < F.col("b.term"))
     # The same rest can come from several places, as with either l of "all".
     shorter = cut.select("term", "n", "rest").distinct()
-    removed = shorter.alias("a").join(terms.alias("b"), F.col("a.rest") == F.col("b.term"))
+    removed = shorter.alias("a").join(_other(terms), F.col("a.rest") == F.col("b.term"))
     exchanged = F.expr("concat(left(term, at - 1), substring(term, at + 1, 1), substring(term, at, 1), substring(term, at + 2))")
     turned = places.filter(F.col("at") < F.col("size")).select("term", "n", exchanged.alias("turned")).filter(F.col("term") < F.col("turned"))
-    swapped = turned.alias("a").join(terms.alias("b"), F.col("a.turned") == F.col("b.term"))
+    swapped = turned.alias("a").join(_other(terms), F.col("a.turned") == F.col("b.term"))
     return replaced.select(*_pair("a", "b")).unionByName(removed.select(*_pair("a", "b"))).unionByName(swapped.select(*_pair("a", "b")))
 
 
@@ -66,7 +75,7 @@ def _long_pairs(terms: DataFrame, cut_length: int) -> DataFrame:
     part = F.greatest(F.floor((F.col("longest") - 3) / 2), F.lit(0)).cast("int")
     ends = F.array(F.struct(F.lit(0).alias("end"), F.left("term", part).alias("part")), F.struct(F.lit(1).alias("end"), F.right("term", part).alias("part")))
     keyed = longer.select("term", "n", "size", "longest", F.explode(ends).alias("key")).select("term", "n", "size", "longest", F.xxhash64("key.end", "key.part").alias("key"))
-    met = keyed.alias("a").join(keyed.alias("b"), ["key", "longest"]).filter(
+    met = keyed.alias("a").join(_other(keyed), ["key", "longest"]).filter(
         (F.col("a.term") < F.col("b.term")) & (F.greatest("a.size", "b.size") == F.col("longest"))
     )
     pairs = met.select(*_pair("a", "b")).distinct()

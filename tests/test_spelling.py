@@ -51,3 +51,8 @@ def test_related_pages_equal_comparing_all_pairs(spark):
     got = [(r.id, r["rank"], r.other_id, r.n_common, round(r.similarity, 9)) for r in related_pages(table).collect()]
     assert sorted(got) == sorted(wanted)
     assert related_pages(table.limit(0)).count() == 0
+
+
+def test_variants_send_no_whole_table_to_all_tasks(spark):
+    terms = spark.createDataFrame([("fish", 2), ("fisch", 1)], "term string, n long")
+    assert "Broadcast" not in spelling_variants(terms)._jdf.queryExecution().toString()
