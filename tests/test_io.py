@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankworks.operators import graph as G
 from rankworks.operators import text as T
 from rankworks.plans import jobs
+from rankworks.session import checkpoint_dir
 from rankworks.sources import keyvalue as kv
 from rankworks.sources.corpus import read_corpus_files
 from rankworks.sources.lines import read_numbered_lines
@@ -215,3 +216,18 @@ def test_numbering_is_dense_across_many_partitions(spark):
     rows = number_rows(df.repartition(9), [F.col("v").desc()]).collect()
     assert sorted(r.position for r in rows) == list(range(1, 5001))
     assert all(r.position == 5000 - r.v for r in rows)
+
+
+def test_key_values_are_written_in_order_without_another_copy(spark, scratch):
+    kept = lambda: sum(len(names) for _, _, names in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+    checkpoint_dir(spark)
+    before = kept()
+    rows = spark.range(0, 1000, numPartitions=7).select(F.format_string("t%03d", F.col("id") * 7 % 1000).alias("term"), F.lit("d").alias("doc"), "id")
+    for codec in (None, "gzip"):
+        out = os.path.join(scratch, f"sorted-{codec}")
+        kv.write_key_value(rows.orderBy("term"), out, ["term", "doc"], ["id"], compression=codec)
+        parts = sorted(name for name in os.listdir(out) if name.startswith("part-"))
+        assert all(name.endswith(".gz") == (codec == "gzip") for name in parts)
+        lines = [r.value for name in parts for r in spark.read.text(os.path.join(out, name)).collect()]
+        assert [line[:4] for line in lines] == [f"t{i:03}" for i in range(1000)]
+    assert kept() == before
