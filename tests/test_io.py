@@ -231,3 +231,14 @@ def test_key_values_are_written_in_order_without_another_copy(spark, scratch):
         lines = [r.value for name in parts for r in spark.read.text(os.path.join(out, name)).collect()]
         assert [line[:4] for line in lines] == [f"t{i:03}" for i in range(1000)]
     assert kept() == before
+
+
+def test_compressed_stages_give_the_same_ranking(spark, scratch):
+    write_file(os.path.join(scratch, "in", "d1"), ["red fish", "red"])
+    write_file(os.path.join(scratch, "in", "d2"), ["blue fish"])
+    found = []
+    for codec in (None, "gzip"):
+        stages = [os.path.join(scratch, f"{codec}-{i}") for i in range(1, 5)]
+        found.append(sorted(map(tuple, jobs.tfidf_job(spark, os.path.join(scratch, "in"), *stages, compression=codec).collect())))
+        assert all(any(name.endswith(".gz") for name in os.listdir(stage)) == (codec == "gzip") for stage in stages)
+    assert found[0] == found[1] and len(found[0]) == 4
