@@ -184,6 +184,14 @@ def test_similar_documents_match_brute_force(spark, block_docs, dense_terms, min
     assert lists == brute_force_similar(s.collect(), 2)
 
 
+def test_similar_documents_shuffle_no_vectors_per_block(spark):
+    found = similar_documents(T.tfidf(docs(spark, [("a", "x y"), ("b", "y z"), ("c", "z x"), ("d", "q")])), block_docs=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The pairs of blocks come from stored files; only the best partners are dealt by document.
+    assert "Generate" not in plan and "FlatMapGroups" not in plan
+    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(doc") > 0
+
+
 def test_a_block_pair_returns_only_the_best_partners():
     names = [f"d{i:02d}" for i in range(20)]
     rows = [(0, 1, int(i >= 10), name, term, 0.5) for i, name in enumerate(names) for term in ("x", "y", "z", name)]
