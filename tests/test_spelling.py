@@ -50,6 +50,9 @@ def test_related_pages_equal_comparing_all_pairs(spark):
     table = spark.createDataFrame([*edges, *list(edges)[:20]], "src string, dst string")
     got = [(r.id, r["rank"], r.other_id, r.n_common, round(r.similarity, 9)) for r in related_pages(table).collect()]
     assert sorted(got) == sorted(wanted)
+    # Many small blocks, each counted a few pages at a time, find the same.
+    parts = related_pages(table, block_pairs=50, held_pairs=30).select("id", "rank", "other_id", "n_common").collect()
+    assert sorted(map(tuple, parts)) == sorted(row[:4] for row in wanted)
     assert related_pages(table.limit(0)).count() == 0
 
 
