@@ -242,3 +242,14 @@ def test_compressed_stages_give_the_same_ranking(spark, scratch):
         found.append(sorted(map(tuple, jobs.tfidf_job(spark, os.path.join(scratch, "in"), *stages, compression=codec).collect())))
         assert all(any(name.endswith(".gz") for name in os.listdir(stage)) == (codec == "gzip") for stage in stages)
     assert found[0] == found[1] and len(found[0]) == 4
+
+
+def test_a_written_ranking_is_numbered_in_place(spark, scratch):
+    for part, text in enumerate(["b,x\t0.5\nc,x\t0.5\n", "", "a,y,z\t0.25\n"]):
+        with open(os.path.join(scratch, f"part-0000{part}"), "w") as file:
+            file.write(text)
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    ranked = jobs.read_ranking(spark, scratch).orderBy("position").collect()
+    assert [tuple(row) for row in ranked] == [(1, "b", "x", 0.5), (2, "c", "x", 0.5), (3, "a", "y,z", 0.25)]
+    assert not [name for name in set(os.listdir(folder)) - before if name.startswith("numbered-rows")]
