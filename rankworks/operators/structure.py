@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankworks.operators.graph import vertices
+from rankworks.operators.graph import numbered, vertices
 from rankworks.storage import Scratch, stored
 
 
@@ -119,18 +119,31 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Every page starts with its number of neighbours and then takes the
     largest h for which h of its neighbours have at least h.  Where nothing
-    changes any more, these are the core numbers.  A page's neighbours are counted
-    by value, so that one with very many of them is a few rows.
+    changes any more, these are the core numbers.  A page is looked at again only
+    after a neighbour has fallen below it, and its neighbours are counted by
+    value, so that one with very many of them is a few rows.
     """
-    scratch, near = Scratch(edges.sparkSession), neighbours(edges)
-    cores = scratch.store(near.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("core"), F.lit(True).alias("changed")), "cores")
+    links, pages = numbered(edges)
+    scratch, near = Scratch(edges.sparkSession), neighbours(links)
+    cores = scratch.store(near.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("core")), "cores")
     falling = Window.partitionBy("id").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
-    while cores.filter("changed").limit(1).count():
-        values = near.join(cores.select(F.col("id").alias("dst"), F.col("core").alias("value")), "dst").groupBy(F.col("src").alias("id"), "value").agg(F.count(F.lit(1)).alias("n"))
-        largest = values.withColumn("at_least", F.sum("n").over(falling)).groupBy("id").agg(F.max(F.least("value", "at_least")).alias("new"))
-        cores = scratch.store(cores.join(largest, "id").select("id", F.col("new").alias("core"), (F.col("new") != F.col("core")).alias("changed")), "cores")
+    doubtful = cores
+    while True:
+        around = near.join(doubtful.select(F.col("id").alias("src"), F.col("core").alias("before")), "src")
+        around = around.join(cores.select(F.col("id").alias("dst"), F.col("core").alias("value")), "dst")
+        # A page never rises, so neighbours above it count as equal to it.
+        values = around.groupBy(F.col("src").alias("id"), "before", F.least("value", "before").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        largest = values.withColumn("at_least", F.sum("n").over(falling)).groupBy("id", "before").agg(F.max(F.least("value", "at_least")).alias("now"))
+        fallen = scratch.store(largest.filter(F.col("now") < F.col("before")), "fallen")
+        if fallen.isEmpty():
+            break
+        cores = scratch.store(cores.join(fallen, "id", "left").select("id", F.coalesce("now", "core").alias("core")), "cores")
+        passed = near.join(fallen.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id")).agg(F.min("now").alias("now"), F.max("before").alias("before"))
+        doubtful = scratch.store(cores.join(passed, "id").filter((F.col("now") < F.col("core")) & (F.col("core") <= F.col("before"))).select("id", "core"), "doubtful")
         scratch.free("cores", keep=1)
-    return vertices(edges).join(cores.select("id", "core"), "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
+        scratch.free("fallen")
+        scratch.free("doubtful", keep=1)
+    return pages.join(cores.withColumnRenamed("id", "number"), "number", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
 
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:

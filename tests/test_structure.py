@@ -88,6 +88,28 @@ def test_core_numbers(graph):
     assert sorted(map(tuple, structure.core_numbers(edges).collect())) == sorted(core.items())
 
 
+def stored_tables(monkeypatch):
+    """The tables that the operators write from now on, as (name, column types, rows)."""
+    written, store = [], structure.Scratch.store
+
+    def keep(self, df, name):
+        table = store(self, df, name)
+        written.append((name, dict(table.dtypes), table.count()))
+        return table
+
+    monkeypatch.setattr(structure.Scratch, "store", keep)
+    return written
+
+
+def test_core_rounds_look_only_at_pages_in_doubt(spark, monkeypatch):
+    written = stored_tables(monkeypatch)
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(6)]
+    got = structure.core_numbers(spark.createDataFrame(chain, "src string, dst string")).collect()
+    assert {r.core for r in got} == {1} and len(got) == 7
+    assert all(types["id"] == "bigint" for _, types, _ in written)
+    assert [rows for name, _, rows in written if name == "doubtful"] == [2, 1, 0]
+
+
 def test_triangles(graph):
     links, pages, edges = graph
     by, want = near(links), []
