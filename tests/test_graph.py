@@ -193,3 +193,19 @@ def test_pagerank_laws_on_the_link_table(spark, data_root):
     assert sum(ranks.values()) <= 1 and (not dangling or sum(ranks.values()) < 1)
     for r in G.orphan_pages(e).collect():
         assert math.isclose(ranks[r.id], 0.15 / n, rel_tol=1e-12)
+
+
+def test_pagerank_steps_hold_numbers_instead_of_titles(spark, monkeypatch):
+    kinds, store = [], G.Scratch.store
+
+    def keep(self, df, name):
+        if name == "ranks":
+            kinds.append(df.schema["id"].dataType.simpleString())
+        return store(self, df, name)
+
+    monkeypatch.setattr(G.Scratch, "store", keep)
+    edges = spark.createDataFrame([("b", "a"), ("c", "a"), ("a", "b")], "src string, dst string")
+    ranks = {r.id: r.rank for r in G.pagerank(edges, tol=None, max_iter=2).collect()}
+    assert kinds == ["bigint", "bigint", "string"]
+    # From 1/3 each: a, b and c hold 0.05 + 0.85 * (2/3, 1/3, 0) after one step.
+    assert ranks == pytest.approx({"a": 0.05 + 0.85 * (0.05 + 0.85 / 3 + 0.05), "b": 0.05 + 0.85 * (0.05 + 0.85 * 2 / 3), "c": 0.05})
