@@ -4,6 +4,7 @@ The operators take edges ``(src, dst)`` and work on distinct ones; self-links
 make no difference.  Rounds keep their state in written tables, so that a lost
 executor costs at most the current one, and a page with very many links is
 split among tasks, as its edges are aggregated or joined from plain tables.
+Rounds work on page numbers and move only what the last round has changed.
 """
 
 from __future__ import annotations
@@ -14,8 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankworks.operators.graph import numbered, vertices
+from rankworks.operators.ordering import number_rows
 from rankworks.storage import Scratch, stored
 
+MERGED_ROUNDS = 8
+"""Rounds whose labels are kept as separate tables before they are merged."""
+
+FARTHER = 1 << 32
+"""What one more link adds to a label that holds a distance and, below it, the place of a start."""
+
 
 def plain_links(edges: DataFrame) -> DataFrame:
     """Distinct edges between different pages, written once."""
@@ -36,18 +44,24 @@ def spread_least(links: DataFrame, start: DataFrame, onward: Callable[[Column],
     """The smallest label that reaches each page along the links: ``(id, label)``.
 
     ``start`` gives some pages a label.  A page passes on ``onward(label)``,
-    and only when its label has just become smaller.
+    and only when its label has just become smaller.  Each round writes only
+    these labels; the smallest one written for a page is its label.
     """
     scratch = Scratch(links.sparkSession)
-    state = scratch.store(start.select("id", "label", F.lit(True).alias("fresh")), "labels")
-    while state.filter("fresh").limit(1).count():
-        sent = state.filter("fresh").join(links, F.col("id") == F.col("src")).select(F.col("dst").alias("id"), onward(F.col("label")).alias("new"))
-        both = state.select("id", "label").unionByName(sent.groupBy("id").agg(F.min("new").alias("new")), allowMissingColumns=True)
-        met = both.groupBy("id").agg(F.min("label").alias("old"), F.min("new").alias("new"))
-        better = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") < F.col("old")))
-        state = scratch.store(met.select("id", F.when(better, F.col("new")).otherwise(F.col("old")).alias("label"), better.alias("fresh")), "labels")
-        scratch.free("labels", keep=1)
-    return state.select("id", "label")
+    fresh = scratch.store(start.groupBy("id").agg(F.min("label").alias("label")), "labels")
+    reached, rounds = fresh, 0
+    while not fresh.isEmpty():
+        sent = fresh.join(links, F.col("id") == F.col("src")).select(F.col("dst").alias("id"), onward(F.col("label")).alias("label"))
+        sent = scratch.store(sent.groupBy("id").agg(F.min("label").alias("label")), "sent-labels")
+        known = reached.join(sent.select("id"), "id", "left_semi").groupBy("id").agg(F.min("label").alias("old"))
+        fresh = scratch.store(sent.join(known, "id", "left").filter(F.col("old").isNull() | (F.col("label") < F.col("old"))).select("id", "label"), "labels")
+        scratch.free("sent-labels")
+        reached, rounds = reached.union(fresh), rounds + 1
+        if rounds % MERGED_ROUNDS == 0:
+            reached = scratch.store(reached.groupBy("id").agg(F.min("label").alias("label")), "merged-labels")
+            scratch.free("merged-labels", keep=1)
+            scratch.free("labels", keep=1)
+    return reached.groupBy("id").agg(F.min("label").alias("label"))
 
 
 def link_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -57,10 +71,12 @@ def link_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     one with the lowest position is named.  Both columns are null for pages
     that no start leads to.  All starts are followed together.
     """
-    first = starts.select("id", F.struct(F.lit(0).cast("long").alias("distance"), F.col("position"), F.col("id").alias("start")).alias("label"))
-    farther = lambda label: F.struct((label["distance"] + 1).alias("distance"), label["position"].alias("position"), label["start"].alias("start"))
-    reached = spread_least(plain_links(edges), first, farther)
-    return vertices(edges).join(reached, "id", "left").select("id", "label.distance", "label.start")
+    links, pages = numbered(edges)
+    places = stored(number_rows(starts.select("id", "position"), [F.col("position"), F.col("id")], "place"), "starts")
+    first = places.join(pages, "id").select(F.col("number").alias("id"), F.col("place").alias("label"))
+    reached = spread_least(plain_links(links), first, lambda label: label + FARTHER).withColumnRenamed("id", "number")
+    found = pages.join(reached, "number", "left").select("id", F.floor(F.col("label") / FARTHER).alias("distance"), (F.col("label") % FARTHER).alias("place"))
+    return found.join(places.select("place", F.col("id").alias("start")), "place", "left").select("id", "distance", "start")
 
 
 def _without_dead_ends(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -85,16 +101,26 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     pages of a colour that lead back to its first page are one component.
     They are set aside, and links between colours are dropped, until no link is left.
     """
-    scratch = Scratch(edges.sparkSession)
-    links, found = plain_links(edges), []
+    links, pages = numbered(edges)
+    groups = _components(plain_links(links), pages.select(F.col("number").alias("id")))
+    names = pages.select(F.col("number").alias("component"), F.col("id").alias("name"))
+    named = groups.withColumnRenamed("id", "number").join(pages, "number").join(names, "component")
+    return named.select("id", F.col("name").alias("component"), "n_pages")
+
+
+def _components(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The components ``(id, component, n_pages)`` of the pages ``(id)`` by their distinct links."""
+    scratch, found = Scratch(links.sparkSession), []
     while True:
         links = _without_dead_ends(links, scratch)
         if not links.limit(1).count():
             break
         ends = links.select(F.col("src").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("in")).union(links.select("dst", F.lit(0), F.lit(1)))
         busy = ends.groupBy("id").agg((F.sum("out") * F.sum("in")).alias("busy"))
-        colours = stored(spread_least(links, busy.select("id", F.struct((-F.col("busy")).alias("order"), F.col("id").alias("first")).alias("label"))), "colours")
-        colour = colours.select("id", F.col("label.first").alias("colour"))
+        places = stored(number_rows(busy, [F.desc("busy"), F.col("id")], "place").select("id", "place"), "places")
+        colours = spread_least(links, places.select("id", F.col("place").alias("label")))
+        leaders = places.select(F.col("place").alias("label"), F.col("id").alias("colour"))
+        colour = stored(colours.join(leaders, "label").select("id", "colour"), "colours")
         inside = links.join(colour.select(F.col("id").alias("src"), F.col("colour").alias("a")), "src").join(colour.select(F.col("id").alias("dst"), F.col("colour").alias("b")), "dst")
         inside = stored(inside.filter(F.col("a") == F.col("b")).select("src", "dst"), "links-of-one-colour")
         first = colour.filter(F.col("id") == F.col("colour")).select("id", F.col("id").alias("label"))
@@ -103,7 +129,6 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
         gone = members.select("id")
         links = inside.join(gone.withColumnRenamed("id", "src"), "src", "left_anti").join(gone.withColumnRenamed("id", "dst"), "dst", "left_anti")
         links = scratch.store(links.select("src", "dst"), "cyclic-links")
-    pages = vertices(edges)
     if not found:
         return pages.select("id", F.col("id").alias("component"), F.lit(1).cast("long").alias("n_pages"))
     members = found[0]
@@ -171,13 +196,14 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     ``core`` is that component, ``in`` leads to it, ``out`` is reached from
     it, ``tendril`` is joined to it in some other way, and ``island`` not at all.
     """
-    links = plain_links(edges)
-    groups = stored(strongly_connected_components(edges), "components")
+    numbers, pages = numbered(edges)
+    links = plain_links(numbers)
+    groups = stored(_components(links, pages.select(F.col("number").alias("id"))), "components")
     largest = groups.orderBy(F.desc("n_pages"), "component").select("component").limit(1)
     core = stored(groups.join(F.broadcast(largest), "component", "left_semi").select("id", F.lit(1).alias("label")), "core")
-    marked = groups.select("id")
+    marked = pages.select(F.col("number").alias("id"), F.col("id").alias("name"))
     for name, along in (("core", None), ("out", links), ("in", reversed_links(links)), ("joined", links.union(reversed_links(links)))):
         reached = core if along is None else spread_least(along, core)
         marked = marked.join(reached.select("id", F.lit(True).alias(name)), "id", "left")
     part = F.when(F.col("core"), "core").when(F.col("in"), "in").when(F.col("out"), "out").when(F.col("joined"), "tendril").otherwise("island")
-    return marked.select("id", part.alias("part"))
+    return marked.select(F.col("name").alias("id"), part.alias("part"))

@@ -110,6 +110,14 @@ def test_core_rounds_look_only_at_pages_in_doubt(spark, monkeypatch):
     assert [rows for name, _, rows in written if name == "doubtful"] == [2, 1, 0]
 
 
+def test_a_page_is_written_once_on_its_way_along_a_chain(spark, monkeypatch):
+    written = stored_tables(monkeypatch)
+    links = spark.createDataFrame([(i, i + 1) for i in range(4)], "src long, dst long")
+    got = structure.spread_least(links, spark.createDataFrame([(0, 7)], "id long, label long")).collect()
+    assert sorted(map(tuple, got)) == [(i, 7) for i in range(5)]
+    assert sum(rows for name, _, rows in written if name == "labels") == 5
+
+
 def test_triangles(graph):
     links, pages, edges = graph
     by, want = near(links), []
